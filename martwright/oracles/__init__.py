@@ -1,0 +1,18 @@
+"""DuckDB SQL stating what a query returns, one ``<query>.sql`` file each.
+
+The SQL runs over views named like the input tables (``mock_data``,
+``wh_fact_sales`` ...).  The tests compare each query with its SQL.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_oracles() -> dict[str, str]:
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }
