@@ -1,0 +1 @@
+SELECT DISTINCT * FROM mock_data

@@ -1,0 +1,11 @@
+WITH time_base AS (
+  SELECT year, month, quarter, CAST(sum(total_price) AS DECIMAL(20,2)) AS monthly_revenue,
+         CASE WHEN count(quantity) > 0 THEN CAST(sum(quantity) AS DOUBLE) / count(quantity) END AS avg_order_size,
+         count(*) AS order_count
+  FROM (SELECT d.year, d.month, d.quarter, f.total_price, f.quantity
+        FROM wh_fact_sales f JOIN wh_dim_date d ON f.date_id = d.id)
+  GROUP BY year, month, quarter), time_mart AS (
+  SELECT year, month, quarter, monthly_revenue, avg_order_size, order_count,
+    CAST(sum(monthly_revenue) OVER (PARTITION BY year) AS DECIMAL(30,2)) AS yearly_revenue,
+    coalesce(CAST(lag(monthly_revenue) OVER (ORDER BY year NULLS FIRST, month NULLS FIRST) AS DOUBLE), 0.0) AS prev_month_revenue
+  FROM time_base) SELECT * FROM time_mart ORDER BY year, month

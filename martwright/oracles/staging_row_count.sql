@@ -1,0 +1 @@
+SELECT count(*) AS rows FROM mock_data

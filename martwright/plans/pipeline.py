@@ -22,15 +22,16 @@ from martwright.sources.tables import TableStore
 
 STAGES = ("star", "marts", "all")
 
-# Sort order in which each mart is written.
-MART_ORDER = {
-    "dm_product_sales": [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
-    "dm_customer_sales": [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
-    "dm_time_sales": [F.col("year").asc(), F.col("month").asc()],
-    "dm_store_sales": [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()],
-    "dm_supplier_sales": [F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc_nulls_last()],
-    "dm_product_quality": [F.col("rating").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
-}
+def mart_order(name: str) -> list:
+    """Sort order in which each mart is written."""
+    return {
+        "dm_product_sales": [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
+        "dm_customer_sales": [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
+        "dm_time_sales": [F.col("year").asc(), F.col("month").asc()],
+        "dm_store_sales": [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()],
+        "dm_supplier_sales": [F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc_nulls_last()],
+        "dm_product_quality": [F.col("rating").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
+    }[name]
 
 
 def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -71,7 +72,7 @@ def marts_job(spark: SparkSession, star: dict[str, DataFrame], store: TableStore
     """Build and write the six marts (each in its report order); returns row counts."""
     run = store.new_run()
     for name, df in M.build_marts(star).items():
-        store.write(run, name, df.orderBy(*MART_ORDER[name]))
+        store.write(run, name, df.orderBy(*mart_order(name)))
     store.commit(run)
     return _counts(spark, {n: spark.read.parquet(store.run_path(run, n)) for n in MART_TABLES})
 

@@ -70,30 +70,33 @@ def read_totals(spark: SparkSession, target: str) -> DataFrame:
     return table
 
 
-CUSTOMER_SPEND = [
-    F.sum("total_price").cast("decimal(20,2)").alias("total_spent"),
-    F.count(F.lit(1)).alias("purchase_count"),
-    F.count("total_price").alias("priced_count"),
-]
-
-PRODUCT_TOTALS = [
-    F.sum("quantity").cast("bigint").alias("total_quantity"),
-    F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
-    F.count(F.lit(1)).alias("rows"),
-]
-
-MONTHLY_REVENUE = [
-    F.sum("total_price").cast("decimal(20,2)").alias("monthly_revenue"),
-    F.count(F.lit(1)).alias("order_count"),
-]
+def customer_spend() -> list[Column]:
+    return [
+        F.sum("total_price").cast("decimal(20,2)").alias("total_spent"),
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.count("total_price").alias("priced_count"),
+    ]
+
+def product_totals() -> list[Column]:
+    return [
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
+        F.count(F.lit(1)).alias("rows"),
+    ]
+
+def monthly_revenue() -> list[Column]:
+    return [
+        F.sum("total_price").cast("decimal(20,2)").alias("monthly_revenue"),
+        F.count(F.lit(1)).alias("order_count"),
+    ]
 
 
 def customer_spend_stream(fact_stream: DataFrame, target: str, checkpoint: str) -> None:
-    run_totals_stream(fact_stream, ["customer_id"], CUSTOMER_SPEND, target, checkpoint)
+    run_totals_stream(fact_stream, ["customer_id"], customer_spend(), target, checkpoint)
 
 
 def product_totals_stream(fact_stream: DataFrame, target: str, checkpoint: str) -> None:
-    run_totals_stream(fact_stream, ["product_id"], PRODUCT_TOTALS, target, checkpoint)
+    run_totals_stream(fact_stream, ["product_id"], product_totals(), target, checkpoint)
 
 
 def monthly_revenue_stream(
@@ -102,4 +105,4 @@ def monthly_revenue_stream(
     """Monthly revenue; fact rows join the static date dimension (broadcast when small)."""
     dates = sized_side(dim_date.select(F.col("id").alias("__did"), "year", "month"))
     joined = fact_stream.join(dates, fact_stream["date_id"] == dates["__did"])
-    run_totals_stream(joined, ["year", "month"], MONTHLY_REVENUE, target, checkpoint)
+    run_totals_stream(joined, ["year", "month"], monthly_revenue(), target, checkpoint)
