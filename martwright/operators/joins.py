@@ -5,23 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.runtime import broadcast_max_rows, materialize
+from martwright.runtime import (
+    broadcast_max_bytes,
+    broadcast_max_rows,
+    estimated_bytes,
+    materialize_counted,
+)
 
 
 def sized_side(df: DataFrame, rows: int | None = None, materialize_first: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within the bound.
-
-    ``rows`` is a count already known to the caller; otherwise the rows are
-    counted (cheap for tables read from Parquet or just checkpointed).  With
-    ``materialize_first`` the frame is checkpointed before counting so that
-    the count and the join read the same materialised rows.  Above the bound
-    the frame is returned unchanged and Spark plans a shuffle join (with AQE
-    skew handling).
+    """Mark ``df`` for broadcast only when its measured size is within the bound.
+
+    ``rows`` is a row count already known to the caller.  With
+    ``materialize_first`` the frame is written out first and its rows are
+    counted during that write.  Otherwise the optimizer's size estimate is
+    used (file sizes for tables read from storage; no job runs).  Above the
+    bound the frame is returned unchanged: Spark plans a shuffle join, which
+    AQE may still turn into a broadcast from runtime sizes, and which splits
+    skewed partitions.
     """
+    spark = df.sparkSession
     if materialize_first:
-        df = materialize(df)
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= broadcast_max_rows(df.sparkSession) else df
+        df, rows = materialize_counted(df)
+    if rows is not None:
+        small = rows <= broadcast_max_rows(spark)
+    else:
+        small = estimated_bytes(df) <= broadcast_max_bytes(spark)
+    return F.broadcast(df) if small else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:

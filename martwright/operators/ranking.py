@@ -1,10 +1,12 @@
-"""Global ranks and dense sequence numbers without a single-partition window.
-
-A window without ``partitionBy`` moves every row into one task.  Here the
-rows are range-partitioned on the ordering, each partition counts and orders
-its own rows, and a table of per-partition offsets (one row per partition,
-hence bounded) is broadcast back.  Equal ordering values always fall into the
-same range partition, so ties never straddle two partitions.
+"""Global ranks and dense sequence numbers that scale past one task.
+
+A window without ``partitionBy`` moves every row into one task.  That is
+used only when the rows have been counted and are within
+``spark.martwright.singleTaskMaxRows``.  Beyond it the rows are
+range-partitioned on the ordering and written out, each partition orders its
+own rows, and a table of per-partition offsets (one row per partition, hence
+bounded) is broadcast back.  Equal ordering values always fall into the same
+range partition, so ties never straddle two partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import sized_side
-from martwright.runtime import materialize, shuffle_partitions
+from martwright.runtime import materialize_counted, shuffle_partitions, single_task_max_rows
 
 _PART = "__part"
 _BEFORE = "__before"
@@ -29,35 +31,38 @@ def sort_key(col: str, descending: bool = False, nulls_last: bool | None = None)
     return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
 
 
-def weight_before(df: DataFrame, order: list[Column], weight: Column) -> tuple[DataFrame, int]:
+def _ahead(frame: Window, weight: str) -> Column:
+    return F.coalesce(F.sum(weight).over(frame.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def weight_before(
+    df: DataFrame, order: list[Column], weight: Column, rows: int | None = None
+) -> tuple[DataFrame, int | None]:
     """Add ``__before`` = total ``weight`` of the rows strictly ahead in ``order``.
 
     Rows must be distinct on the ordering (a histogram or a set of keys).
-    Returns the frame and its row count.
+    ``rows`` is an upper bound on the row count when the caller knows one.
+    Returns the frame and its row count (or the bound).
     """
     spark = df.sparkSession
-    staged = materialize(
-        df.withColumn("__w", weight)
-        .repartitionByRange(shuffle_partitions(spark), *order)
-        .withColumn(_PART, F.spark_partition_id())
+    weighted = df.withColumn("__w", weight)
+    if rows is not None and rows <= single_task_max_rows(spark):
+        # Counted and small: one task orders them.
+        out = weighted.withColumn(_BEFORE, _ahead(Window.orderBy(*order), "__w")).drop("__w")
+        return out, rows
+
+    staged, rows = materialize_counted(
+        weighted.repartitionByRange(shuffle_partitions(spark), *order).withColumn(
+            _PART, F.spark_partition_id()
+        )
     )
-    rows = staged.count()
-    ahead = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = staged.withColumn("__local", F.coalesce(F.sum("__w").over(ahead), F.lit(0)))
+    local = staged.withColumn("__local", _ahead(Window.partitionBy(_PART).orderBy(*order), "__w"))
     # One row per range partition: the broadcast side is bounded by the
     # partition count, and the running sum over it is tiny.
     offsets = (
         staged.groupBy(_PART)
         .agg(F.sum("__w").alias("__total"))
-        .withColumn(
-            "__offset",
-            F.coalesce(
-                F.sum("__total").over(
-                    Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
+        .withColumn("__offset", _ahead(Window.orderBy(_PART), "__total"))
         .select(_PART, "__offset")
     )
     out = (
@@ -68,9 +73,11 @@ def weight_before(df: DataFrame, order: list[Column], weight: Column) -> tuple[D
     return out, rows
 
 
-def with_sequence(df: DataFrame, order: list[Column], out: str = "id", start: int = 1) -> DataFrame:
+def with_sequence(
+    df: DataFrame, order: list[Column], out: str = "id", start: int = 1, rows: int | None = None
+) -> DataFrame:
     """Dense numbers start, start+1, ... in ``order`` over rows distinct on it."""
-    numbered, _ = weight_before(df, order, F.lit(1))
+    numbered, _ = weight_before(df, order, F.lit(1), rows)
     return numbered.withColumn(out, (F.col(_BEFORE) + F.lit(start)).cast("int")).drop(_BEFORE)
 
 
@@ -80,6 +87,7 @@ def with_rank(
     out: str,
     descending: bool = True,
     nulls_last: bool | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Competition rank (1 + rows strictly ahead) of every row by ``col``.
 
@@ -87,14 +95,15 @@ def with_rank(
     to a histogram of distinct values (partially aggregated, so a value held
     by many rows costs one histogram row), the histogram gets the number of
     rows ahead of each value, and the rank is joined back on the value with
-    NULL equal to NULL.
+    NULL equal to NULL.  ``rows`` is the row count of ``df`` when known; it
+    bounds the histogram.
     """
     hist = df.groupBy(F.col(col).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
-    ranked, rows = weight_before(
-        hist, [sort_key("__value", descending, nulls_last)], F.col("__n")
+    ranked, hist_rows = weight_before(
+        hist, [sort_key("__value", descending, nulls_last)], F.col("__n"), rows
     )
     ranks = ranked.select("__value", (F.col(_BEFORE) + 1).cast("int").alias(out))
-    ranks = sized_side(ranks, rows=rows)
+    ranks = sized_side(ranks, rows=hist_rows)
     joined = df.join(ranks, df[col].eqNullSafe(ranks["__value"]), "left")
     return joined.drop("__value")
 

@@ -7,5 +7,5 @@ WITH time_base AS (
   GROUP BY year, month, quarter), time_mart AS (
   SELECT year, month, quarter, monthly_revenue, avg_order_size, order_count,
     CAST(sum(monthly_revenue) OVER (PARTITION BY year) AS DECIMAL(30,2)) AS yearly_revenue,
-    coalesce(CAST(lag(monthly_revenue) OVER (ORDER BY year NULLS FIRST, month NULLS FIRST) AS DOUBLE), 0.0) AS prev_month_revenue
+    coalesce(CAST(lag(monthly_revenue) OVER (ORDER BY year NULLS FIRST, month NULLS FIRST, quarter NULLS FIRST) AS DOUBLE), 0.0) AS prev_month_revenue
   FROM time_base) SELECT * FROM time_mart ORDER BY year, month

@@ -65,24 +65,32 @@ def month_over_month_revenue(time_sales: DataFrame) -> DataFrame:
 
 
 def year_over_year_revenue(time_sales: DataFrame) -> DataFrame:
-    """Each month against the same month one year earlier (NULL when absent)."""
-    months = time_sales.select("year", "month", "monthly_revenue")
-    # One row per month present: the lag below runs over the calendar, a
-    # table bounded by twelve rows per year.
-    by_month = Window.partitionBy("month").orderBy("year")
-    with_prior = months.select(
-        "year", "month", "monthly_revenue",
-        F.lag("year").over(by_month).alias("__py"),
-        F.lag("monthly_revenue").over(by_month).alias("__pr"),
+    """Each month against the same month one year earlier (NULL when absent).
+
+    Months are first summed to one row per (year, month); the prior year is
+    found by equality on (year - 1, month), so a NULL month has no prior.
+    The month table is bounded by the calendar, so the self-join is small.
+    """
+    months = time_sales.groupBy("year", "month").agg(
+        F.sum("monthly_revenue").cast("decimal(20,2)").alias("monthly_revenue")
+    )
+    prior = months.select(
+        (F.col("year") + 1).alias("__year"),
+        F.col("month").alias("__month"),
+        F.col("monthly_revenue").alias("prior_year_revenue"),
     )
-    prior = F.when(F.col("__py") == F.col("year") - 1, F.col("__pr")).cast("decimal(20,2)")
-    change = (F.col("monthly_revenue") - prior).cast("decimal(21,2)")
-    return with_prior.select(
-        "year", "month", "monthly_revenue",
-        prior.alias("prior_year_revenue"),
+    joined = months.join(
+        prior, (months["year"] == prior["__year"]) & (months["month"] == prior["__month"]), "left"
+    )
+    change = (F.col("monthly_revenue") - F.col("prior_year_revenue")).cast("decimal(21,2)")
+    return joined.select(
+        "year", "month", "monthly_revenue", "prior_year_revenue",
         change.alias("change"),
-        F.when(prior != 0, change.cast("double") / prior.cast("double")).alias("change_ratio"),
-    ).orderBy("year", "month")
+        F.when(
+            F.col("prior_year_revenue") != 0,
+            change.cast("double") / F.col("prior_year_revenue").cast("double"),
+        ).alias("change_ratio"),
+    ).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
 
 
 def missing_sale_months(fact: DataFrame, dim_date: DataFrame) -> DataFrame:

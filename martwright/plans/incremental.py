@@ -18,7 +18,7 @@ from martwright.operators.dedup import one_row_per_key
 from martwright.operators.joins import sized_side
 from martwright.operators.ranking import sort_key, with_sequence
 from martwright.plans import star as S
-from martwright.runtime import materialize
+from martwright.runtime import materialize, materialize_counted
 from martwright.schemas import (
     CUSTOMER_MAP,
     FACT_COLUMNS,
@@ -59,8 +59,8 @@ def merge_named_dim(stored: DataFrame, batch: DataFrame, mapping) -> DataFrame:
     key = mapping[0][0]
     candidates = one_row_per_key(batch.filter(F.col(mapping[0][1]).isNotNull()), mapping)
     known = stored.select(F.col(key).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-    new = candidates.join(known, candidates[key] == known["__k"], "left_anti")
-    numbered = with_sequence(new, [sort_key(key)], "id", start=_max_id(stored) + 1)
+    new, rows = materialize_counted(candidates.join(known, candidates[key] == known["__k"], "left_anti"))
+    numbered = with_sequence(new, [sort_key(key)], "id", start=_max_id(stored) + 1, rows=rows)
     return stored.unionByName(numbered.select(*stored.columns))
 
 
@@ -72,8 +72,8 @@ def merge_date_dim(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .distinct()
     )
     known = stored.select(F.col("date").alias("__d")).filter(F.col("__d").isNotNull())
-    new = dates.join(known, dates["date"] == known["__d"], "left_anti")
-    numbered = with_sequence(new, [sort_key("date")], "id", start=_max_id(stored) + 1)
+    new, rows = materialize_counted(dates.join(known, dates["date"] == known["__d"], "left_anti"))
+    numbered = with_sequence(new, [sort_key("date")], "id", start=_max_id(stored) + 1, rows=rows)
     return stored.unionByName(numbered.select("date", "id", *S.date_parts("date")).select(*stored.columns))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import attach_group_total, sized_side
 from martwright.operators.ranking import top_flag, with_rank
-from martwright.runtime import materialize
+from martwright.runtime import materialize_counted
 
 MONEY = "decimal(20,2)"
 
@@ -44,8 +44,8 @@ def product_sales_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def dm_product_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    base = materialize(product_sales_base(fact, dim_product))
-    ranked = with_rank(base, "total_quantity", "sales_rank", descending=True, nulls_last=True)
+    base, rows = materialize_counted(product_sales_base(fact, dim_product))
+    ranked = with_rank(base, "total_quantity", "sales_rank", descending=True, nulls_last=True, rows=rows)
     flagged = ranked.withColumn("is_top10", top_flag("sales_rank", 10))
     out = attach_group_total(flagged, ["category"], "total_revenue", "category_revenue")
     return out.select(
@@ -81,8 +81,8 @@ def customer_sales_base(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def dm_customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    base = materialize(customer_sales_base(fact, dim_customer))
-    ranked = with_rank(base, "total_spent", "spending_rank", descending=True, nulls_last=True)
+    base, rows = materialize_counted(customer_sales_base(fact, dim_customer))
+    ranked = with_rank(base, "total_spent", "spending_rank", descending=True, nulls_last=True, rows=rows)
     flagged = ranked.withColumn("is_top10", top_flag("spending_rank", 10)).withColumn("__one", F.lit(1))
     out = attach_group_total(flagged, ["country"], "__one", "customers_in_country")
     return out.select(
@@ -115,14 +115,17 @@ def dm_time_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     # At most twelve rows per calendar year: the whole-table window below is
     # bounded by the calendar, not by the data volume.
     in_year = Window.partitionBy("year")
-    in_time = Window.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
+    # Quarter breaks ties left when the date dimension lacks a month.
+    in_time = Window.orderBy(
+        F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(), F.col("quarter").asc_nulls_first()
+    )
     return months.select(
         "year", "month", "quarter", "monthly_revenue", "avg_order_size", "order_count",
         F.sum("monthly_revenue").over(in_year).cast("decimal(30,2)").alias("yearly_revenue"),
         F.coalesce(
             F.lag("monthly_revenue", 1).over(in_time).cast("double"), F.lit(0.0)
         ).alias("prev_month_revenue"),
-    ).orderBy("year", "month")
+    ).orderBy("year", "month", "quarter")
 
 
 # ------------------------------------------------------------------ stores
@@ -144,8 +147,8 @@ def store_sales_base(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 
 def dm_store_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    base = materialize(store_sales_base(fact, dim_store))
-    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True)
+    base, rows = materialize_counted(store_sales_base(fact, dim_store))
+    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows)
     flagged = ranked.withColumn("is_top5", top_flag("revenue_rank", 5))
     out = attach_group_total(flagged, ["city"], "total_revenue", "city_revenue")
     out = attach_group_total(out, ["country"], "total_revenue", "country_revenue")
@@ -200,8 +203,8 @@ def supplier_sales_base(fact: DataFrame, dim_supplier: DataFrame, dim_product: D
 
 
 def dm_supplier_sales(fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame) -> DataFrame:
-    base = materialize(supplier_sales_base(fact, dim_supplier, dim_product))
-    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True)
+    base, rows = materialize_counted(supplier_sales_base(fact, dim_supplier, dim_product))
+    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows)
     flagged = ranked.withColumn("is_top5", top_flag("revenue_rank", 5))
     out = attach_group_total(flagged, ["supplier_country"], "total_revenue", "country_revenue")
     return out.select(
@@ -226,10 +229,10 @@ def product_quality_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def dm_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    base = materialize(product_quality_base(fact, dim_product))
-    out = with_rank(base, "rating", "rating_desc_rank", descending=True, nulls_last=True)
-    out = with_rank(out, "rating", "rating_asc_rank", descending=False, nulls_last=False)
-    out = with_rank(out, "reviews", "reviews_rank", descending=True, nulls_last=True)
+    base, rows = materialize_counted(product_quality_base(fact, dim_product))
+    out = with_rank(base, "rating", "rating_desc_rank", descending=True, nulls_last=True, rows=rows)
+    out = with_rank(out, "rating", "rating_asc_rank", descending=False, nulls_last=False, rows=rows)
+    out = with_rank(out, "reviews", "reviews_rank", descending=True, nulls_last=True, rows=rows)
     return out.select(
         "product_id", "name", "category", "rating", "reviews", "total_sold",
         "rating_desc_rank", "rating_asc_rank", "reviews_rank",

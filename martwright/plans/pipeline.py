@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright.plans import marts as M
 from martwright.plans import quality as Q
 from martwright.plans import star as S
-from martwright.schemas import MART_TABLES, STAR_TABLES
+from martwright.schemas import STAR_TABLES
 from martwright.sources.landed_csv import load_landed_files
 from martwright.sources.tables import TableStore
 
@@ -34,9 +34,8 @@ def mart_order(name: str) -> list:
     }[name]
 
 
-def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> DataFrame:
@@ -47,6 +46,7 @@ def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> Data
     ``_lost_sales`` report of the run.
     """
     run = store.new_run()
+    counts = {}
     for name, build in [
         ("dim_customer", S.dim_customer),
         ("dim_seller", S.dim_seller),
@@ -55,13 +55,13 @@ def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> Data
         ("dim_supplier", S.dim_supplier),
         ("dim_date", S.dim_date),
     ]:
-        store.write(run, name, build(staging))
+        counts[name] = store.write(run, name, build(staging))
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
     fact = S.fact_sales(staging, written["dim_store"], written["dim_supplier"], written["dim_date"])
-    store.write(run, "fact_sales", fact)
+    counts["fact_sales"] = store.write(run, "fact_sales", fact)
     store.write(run, "_lost_sales", Q.lost_sales_report(staging))
     store.commit(run)
-    return _counts(spark, {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES})
+    return _counts(spark, counts)
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
@@ -71,10 +71,11 @@ def read_star(store: TableStore) -> dict[str, DataFrame]:
 def marts_job(spark: SparkSession, star: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Build and write the six marts (each in its report order); returns row counts."""
     run = store.new_run()
+    counts = {}
     for name, df in M.build_marts(star).items():
-        store.write(run, name, df.orderBy(*mart_order(name)))
+        counts[name] = store.write(run, name, df.orderBy(*mart_order(name)))
     store.commit(run)
-    return _counts(spark, {n: spark.read.parquet(store.run_path(run, n)) for n in MART_TABLES})
+    return _counts(spark, counts)
 
 
 def refresh_warehouse(
@@ -93,7 +94,7 @@ def refresh_warehouse(
         raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGES)}")
     parts = []
     if stage in ("star", "all"):
-        parts.append(_counts(spark, {"staging": staging}))
+        parts.append(_counts(spark, {"staging": staging.count()}))
         parts.append(star_job(spark, staging, star_store))
     if stage in ("marts", "all"):
         parts.append(marts_job(spark, read_star(star_store), mart_store))
@@ -112,9 +113,9 @@ def load_staging_job(spark: SparkSession, files: DataFrame, store: TableStore) -
     accepted, rejected = load_landed_files(files)
     run = store.new_run()
     store.write(run, "rejected_files", rejected)
-    store.write(run, "staging", accepted)
+    rows = store.write(run, "staging", accepted)
     store.commit(run)
-    return _counts(spark, {"staging": spark.read.parquet(store.run_path(run, "staging"))})
+    return _counts(spark, {"staging": rows})
 
 
 def load_and_refresh(
@@ -141,9 +142,8 @@ def dedup_staging_job(spark: SparkSession, staging: DataFrame, store: TableStore
     seen = Observation("staging_read")
     observed = staging.observe(seen, F.count(F.lit(1)).alias("rows_read"))
     run = store.new_run()
-    store.write(run, "staging", Q.dedup_staging(observed))
+    written = store.write(run, "staging", Q.dedup_staging(observed))
     store.commit(run)
-    written = spark.read.parquet(store.run_path(run, "staging")).count()
     return spark.createDataFrame(
         [(int(seen.get["rows_read"]), written)], "rows_read bigint, rows_written bigint"
     )

@@ -16,6 +16,7 @@ from martwright.functions.dates import parse_sale_date
 from martwright.operators.dedup import one_row_per_key
 from martwright.operators.joins import sized_side
 from martwright.operators.ranking import sort_key, with_sequence
+from martwright.runtime import materialize_counted
 from martwright.schemas import (
     CUSTOMER_MAP,
     PRODUCT_MAP,
@@ -42,8 +43,8 @@ def dim_product(staging: DataFrame) -> DataFrame:
 
 def _named_dim(staging: DataFrame, mapping: list[tuple[str, str]]) -> DataFrame:
     key = mapping[0][0]
-    members = one_row_per_key(staging, mapping)
-    numbered = with_sequence(members, [sort_key(key)], "id", start=1)
+    members, rows = materialize_counted(one_row_per_key(staging, mapping))
+    numbered = with_sequence(members, [sort_key(key)], "id", start=1, rows=rows)
     return numbered.select(*[out for out, _ in mapping], "id")
 
 
@@ -69,8 +70,10 @@ def date_parts(date_col: str = "date") -> list:
 
 def dim_date(staging: DataFrame) -> DataFrame:
     """One row per distinct parsed sale date (NULL when unparsable), dense ids by date."""
-    dates = staging.select(parse_sale_date("sale_date").alias("date")).distinct()
-    numbered = with_sequence(dates, [sort_key("date")], "id", start=1)
+    dates, rows = materialize_counted(
+        staging.select(parse_sale_date("sale_date").alias("date")).distinct()
+    )
+    numbered = with_sequence(dates, [sort_key("date")], "id", start=1, rows=rows)
     return numbered.select("date", "id", *date_parts("date"))
 
 

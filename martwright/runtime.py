@@ -9,11 +9,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Largest row count of a side that may be broadcast in a join.
 BROADCAST_MAX_ROWS_KEY = "spark.martwright.broadcastMaxRows"
 BROADCAST_MAX_ROWS_DEFAULT = 2_000_000
+# Largest estimated size of a side that may be broadcast when its rows are unknown.
+BROADCAST_MAX_BYTES_KEY = "spark.martwright.broadcastMaxBytes"
+BROADCAST_MAX_BYTES_DEFAULT = 64 * 1024 * 1024
+# Largest measured row count that one task may order on its own (a window
+# without partitioning); above it ranks and sequences are range-partitioned.
+SINGLE_TASK_MAX_ROWS_KEY = "spark.martwright.singleTaskMaxRows"
+SINGLE_TASK_MAX_ROWS_DEFAULT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,6 +49,15 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/martwright-work/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed during the write."""
+    spark = df.sparkSession
+    path = work_path(spark, "stage")
+    seen = Observation("rows")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -59,5 +76,24 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else BROADCAST_MAX_ROWS_DEFAULT
 
 
+def _conf_int(spark: SparkSession, key: str, default: int) -> int:
+    value = spark.conf.get(key, None)
+    return int(value) if value else default
+
+
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return _conf_int(spark, BROADCAST_MAX_BYTES_KEY, BROADCAST_MAX_BYTES_DEFAULT)
+
+
+def single_task_max_rows(spark: SparkSession) -> int:
+    return _conf_int(spark, SINGLE_TASK_MAX_ROWS_KEY, SINGLE_TASK_MAX_ROWS_DEFAULT)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for scans); no job runs."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

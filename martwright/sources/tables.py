@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -58,10 +59,13 @@ class TableStore:
     def run_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/_runs/{run_id}/{table}"
 
-    def write(self, run_id: str, table: str, df: DataFrame) -> str:
-        path = self.run_path(run_id, table)
-        df.write.mode("overwrite").parquet(path)
-        return path
+    def write(self, run_id: str, table: str, df: DataFrame) -> int:
+        """Write ``table`` into the run; returns its row count, observed during the write."""
+        seen = Observation(f"rows_{table}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            self.run_path(run_id, table)
+        )
+        return int(seen.get["rows"])
 
     def commit(self, run_id: str) -> None:
         touch(self.spark, f"{self.root}/_commits/{run_id}")
