@@ -46,16 +46,17 @@ def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> Data
     ``_lost_sales`` report of the run.
     """
     run = store.new_run()
+    rows = staging.count()
     counts = {}
-    for name, build in [
-        ("dim_customer", S.dim_customer),
-        ("dim_seller", S.dim_seller),
-        ("dim_product", S.dim_product),
-        ("dim_store", S.dim_store),
-        ("dim_supplier", S.dim_supplier),
-        ("dim_date", S.dim_date),
+    for name, dim in [
+        ("dim_customer", S.dim_customer(staging)),
+        ("dim_seller", S.dim_seller(staging)),
+        ("dim_product", S.dim_product(staging)),
+        ("dim_store", S.dim_store(staging, rows)),
+        ("dim_supplier", S.dim_supplier(staging, rows)),
+        ("dim_date", S.dim_date(staging, rows)),
     ]:
-        counts[name] = store.write(run, name, build(staging))
+        counts[name] = store.write(run, name, dim)
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
     fact = S.fact_sales(staging, written["dim_store"], written["dim_supplier"], written["dim_date"])
     counts["fact_sales"] = store.write(run, "fact_sales", fact)

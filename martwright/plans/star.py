@@ -41,21 +41,30 @@ def dim_product(staging: DataFrame) -> DataFrame:
     return one_row_per_key(staging, PRODUCT_MAP)
 
 
-def _named_dim(staging: DataFrame, mapping: list[tuple[str, str]]) -> DataFrame:
+def _members(df: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
+    """Counted members: ``rows`` bounds them (distinct keys never outnumber
+    staging rows); without a bound they are written out and counted."""
+    return (df, rows) if rows is not None else materialize_counted(df)
+
+
+def _named_dim(staging: DataFrame, mapping: list[tuple[str, str]], rows: int | None) -> DataFrame:
     key = mapping[0][0]
-    members, rows = materialize_counted(one_row_per_key(staging, mapping))
-    numbered = with_sequence(members, [sort_key(key)], "id", start=1, rows=rows)
+    members, bound = _members(one_row_per_key(staging, mapping), rows)
+    numbered = with_sequence(members, [sort_key(key)], "id", start=1, rows=bound)
     return numbered.select(*[out for out, _ in mapping], "id")
 
 
-def dim_store(staging: DataFrame) -> DataFrame:
-    """One row per exact store_name, id 1.. in code-point order, NULL name first."""
-    return _named_dim(staging, STORE_MAP)
+def dim_store(staging: DataFrame, staging_rows: int | None = None) -> DataFrame:
+    """One row per exact store_name, id 1.. in code-point order, NULL name first.
+
+    ``staging_rows``, when known, bounds the member count.
+    """
+    return _named_dim(staging, STORE_MAP, staging_rows)
 
 
-def dim_supplier(staging: DataFrame) -> DataFrame:
+def dim_supplier(staging: DataFrame, staging_rows: int | None = None) -> DataFrame:
     """One row per exact supplier_name, id 1.. in code-point order, NULL name first."""
-    return _named_dim(staging, SUPPLIER_MAP)
+    return _named_dim(staging, SUPPLIER_MAP, staging_rows)
 
 
 def date_parts(date_col: str = "date") -> list:
@@ -68,12 +77,12 @@ def date_parts(date_col: str = "date") -> list:
     ]
 
 
-def dim_date(staging: DataFrame) -> DataFrame:
+def dim_date(staging: DataFrame, staging_rows: int | None = None) -> DataFrame:
     """One row per distinct parsed sale date (NULL when unparsable), dense ids by date."""
-    dates, rows = materialize_counted(
-        staging.select(parse_sale_date("sale_date").alias("date")).distinct()
+    dates, bound = _members(
+        staging.select(parse_sale_date("sale_date").alias("date")).distinct(), staging_rows
     )
-    numbered = with_sequence(dates, [sort_key("date")], "id", start=1, rows=rows)
+    numbered = with_sequence(dates, [sort_key("date")], "id", start=1, rows=bound)
     return numbered.select("date", "id", *date_parts("date"))
 
 
