@@ -44,19 +44,21 @@ def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]
 
 
 def attach_group_total(
-    df: DataFrame, keys: list[str], measure: str, out: str
+    df: DataFrame, keys: list[str], measure: str, out: str, source: DataFrame | None = None
 ) -> DataFrame:
     """Add ``out`` = sum of ``measure`` over the rows sharing ``keys``.
 
     Same result as ``sum(measure) over (partition by keys)`` but computed as a
     partial aggregation plus a join back, so a key that holds a large share of
     the rows never lands in one window task.  NULL keys form one group.
-    ``df`` should be materialised (its two uses then read one copy); the join
+    ``source`` (default ``df``) holds the same rows as ``df`` with fewer
+    columns; totals read it, so they do not recompute what ``df`` adds.
+    It should be materialised (its two uses then read one copy); the join
     strategy is left to Spark's size estimate of the totals and to AQE, which
     turns it into a broadcast once the totals prove small.
     """
     renamed = {k: f"__grp_{i}" for i, k in enumerate(keys)}
-    totals = df.groupBy(*keys).agg(F.sum(measure).alias(out))
+    totals = (df if source is None else source).groupBy(*keys).agg(F.sum(measure).alias(out))
     totals = totals.select(*[F.col(k).alias(renamed[k]) for k in keys], out)
     joined = df.join(totals, null_safe_on(df, totals, list(renamed.items())), "left")
     return joined.drop(*renamed.values())

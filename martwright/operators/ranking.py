@@ -88,6 +88,7 @@ def with_rank(
     descending: bool = True,
     nulls_last: bool | None = None,
     rows: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Competition rank (1 + rows strictly ahead) of every row by ``col``.
 
@@ -96,9 +97,10 @@ def with_rank(
     by many rows costs one histogram row), the histogram gets the number of
     rows ahead of each value, and the rank is joined back on the value with
     NULL equal to NULL.  ``rows`` is the row count of ``df`` when known; it
-    bounds the histogram.
+    bounds the histogram.  ``source`` (default ``df``) holds the same rows
+    with fewer columns; the histogram reads it.
     """
-    hist = df.groupBy(F.col(col).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    hist = (df if source is None else source).groupBy(F.col(col).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
     ranked, hist_rows = weight_before(
         hist, [sort_key("__value", descending, nulls_last)], F.col("__n"), rows
     )

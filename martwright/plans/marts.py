@@ -45,9 +45,9 @@ def product_sales_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def dm_product_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     base, rows = materialize_counted(product_sales_base(fact, dim_product))
-    ranked = with_rank(base, "total_quantity", "sales_rank", descending=True, nulls_last=True, rows=rows)
+    ranked = with_rank(base, "total_quantity", "sales_rank", descending=True, nulls_last=True, rows=rows, source=base)
     flagged = ranked.withColumn("is_top10", top_flag("sales_rank", 10))
-    out = attach_group_total(flagged, ["category"], "total_revenue", "category_revenue")
+    out = attach_group_total(flagged, ["category"], "total_revenue", "category_revenue", source=base)
     return out.select(
         "product_id", "name", "category", "rating", "reviews", "total_quantity",
         "total_revenue", "sales_rank", "is_top10",
@@ -82,9 +82,11 @@ def customer_sales_base(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def dm_customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     base, rows = materialize_counted(customer_sales_base(fact, dim_customer))
-    ranked = with_rank(base, "total_spent", "spending_rank", descending=True, nulls_last=True, rows=rows)
+    ranked = with_rank(base, "total_spent", "spending_rank", descending=True, nulls_last=True, rows=rows, source=base)
     flagged = ranked.withColumn("is_top10", top_flag("spending_rank", 10)).withColumn("__one", F.lit(1))
-    out = attach_group_total(flagged, ["country"], "__one", "customers_in_country")
+    out = attach_group_total(
+        flagged, ["country"], "__one", "customers_in_country", source=base.withColumn("__one", F.lit(1))
+    )
     return out.select(
         "customer_id", "first_name", "last_name", "country", "total_spent", "avg_check",
         "purchase_count", "spending_rank", "is_top10",
@@ -148,10 +150,10 @@ def store_sales_base(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 def dm_store_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     base, rows = materialize_counted(store_sales_base(fact, dim_store))
-    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows)
+    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows, source=base)
     flagged = ranked.withColumn("is_top5", top_flag("revenue_rank", 5))
-    out = attach_group_total(flagged, ["city"], "total_revenue", "city_revenue")
-    out = attach_group_total(out, ["country"], "total_revenue", "country_revenue")
+    out = attach_group_total(flagged, ["city"], "total_revenue", "city_revenue", source=base)
+    out = attach_group_total(out, ["country"], "total_revenue", "country_revenue", source=base)
     return out.select(
         "store_id", "store_name", "city", "country", "total_revenue", "avg_check",
         "order_count", "revenue_rank", "is_top5",
@@ -204,9 +206,9 @@ def supplier_sales_base(fact: DataFrame, dim_supplier: DataFrame, dim_product: D
 
 def dm_supplier_sales(fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame) -> DataFrame:
     base, rows = materialize_counted(supplier_sales_base(fact, dim_supplier, dim_product))
-    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows)
+    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows, source=base)
     flagged = ranked.withColumn("is_top5", top_flag("revenue_rank", 5))
-    out = attach_group_total(flagged, ["supplier_country"], "total_revenue", "country_revenue")
+    out = attach_group_total(flagged, ["supplier_country"], "total_revenue", "country_revenue", source=base)
     return out.select(
         "supplier_id", "supplier_name", "supplier_country", "total_revenue",
         "avg_product_price", "order_count", "revenue_rank", "is_top5",
@@ -230,9 +232,9 @@ def product_quality_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def dm_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     base, rows = materialize_counted(product_quality_base(fact, dim_product))
-    out = with_rank(base, "rating", "rating_desc_rank", descending=True, nulls_last=True, rows=rows)
-    out = with_rank(out, "rating", "rating_asc_rank", descending=False, nulls_last=False, rows=rows)
-    out = with_rank(out, "reviews", "reviews_rank", descending=True, nulls_last=True, rows=rows)
+    out = with_rank(base, "rating", "rating_desc_rank", descending=True, nulls_last=True, rows=rows, source=base)
+    out = with_rank(out, "rating", "rating_asc_rank", descending=False, nulls_last=False, rows=rows, source=base)
+    out = with_rank(out, "reviews", "reviews_rank", descending=True, nulls_last=True, rows=rows, source=base)
     return out.select(
         "product_id", "name", "category", "rating", "reviews", "total_sold",
         "rating_desc_rank", "rating_asc_rank", "reviews_rank",
