@@ -216,6 +216,42 @@ def dm_supplier_sales(fact: DataFrame, dim_supplier: DataFrame, dim_product: Dat
     ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc_nulls_last())
 
 
+# ----------------------------------------------------------------- sellers
+def seller_sales_base(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """Sellers with a sale: revenue, average check and sale count."""
+    per_key = (
+        fact.filter(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.sum("total_price").alias("__sum"),
+            F.avg("total_price").alias("__avg"),
+            F.count(F.lit(1)).alias("__rows"),
+        )
+    )
+    sellers = sized_side(dim_seller.select(F.col("id").alias("__sid"), "first_name", "last_name", "country"))
+    joined = per_key.join(sellers, per_key["seller_id"] == sellers["__sid"])
+    return joined.groupBy(
+        F.col("__sid").alias("seller_id"), "first_name", "last_name", "country"
+    ).agg(
+        F.sum("__sum").cast(MONEY).alias("total_revenue"),
+        F.max("__avg").cast("decimal(14,6)").alias("avg_check"),
+        F.sum("__rows").cast("bigint").alias("order_count"),
+    )
+
+
+def dm_seller_sales(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """Per-seller mart: revenue, average check, sale count, rank, top-10 flag, country revenue."""
+    base, rows = materialize_counted(seller_sales_base(fact, dim_seller))
+    ranked = with_rank(base, "total_revenue", "revenue_rank", descending=True, nulls_last=True, rows=rows, source=base)
+    flagged = ranked.withColumn("is_top10", top_flag("revenue_rank", 10))
+    out = attach_group_total(flagged, ["country"], "total_revenue", "country_revenue", source=base)
+    return out.select(
+        "seller_id", "first_name", "last_name", "country", "total_revenue", "avg_check",
+        "order_count", "revenue_rank", "is_top10",
+        F.col("country_revenue").cast("decimal(30,2)"),
+    ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_last())
+
+
 # ----------------------------------------------------------------- quality
 def product_quality_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     sold = (

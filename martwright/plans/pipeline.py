@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.plans import marts as M
@@ -140,14 +140,14 @@ def load_and_refresh(
 
 def dedup_staging_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> DataFrame:
     """Write staging with repeated rows reduced to one; returns rows read and written."""
-    seen = Observation("staging_read")
-    observed = staging.observe(seen, F.count(F.lit(1)).alias("rows_read"))
+    # Rows read are counted on their own: an observation below the shuffle
+    # could count a re-run map stage twice; the written count is observed in
+    # the final stage, where each task counts once.
+    read = staging.count()
     run = store.new_run()
-    written = store.write(run, "staging", Q.dedup_staging(observed))
+    written = store.write(run, "staging", Q.dedup_staging(staging))
     store.commit(run)
-    return spark.createDataFrame(
-        [(int(seen.get["rows_read"]), written)], "rows_read bigint, rows_written bigint"
-    )
+    return spark.createDataFrame([(read, written)], "rows_read bigint, rows_written bigint")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -117,6 +117,10 @@ def dm_product_quality(spark, data_dir):
     return M.dm_product_quality(_fact(spark, data_dir), _dim(spark, data_dir, "product"))
 
 
+def dm_seller_sales(spark, data_dir):
+    return M.dm_seller_sales(_fact(spark, data_dir), _dim(spark, data_dir, "seller"))
+
+
 def build_marts(spark, data_dir):
     return P.marts_job(spark, stored_star(spark, data_dir), _store(spark, "marts"))
 
