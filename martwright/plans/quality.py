@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_sale_date
 from martwright.functions.text import fold_name, is_blank
+from martwright.runtime import materialize, materialize_counted
 from martwright.schemas import (
     CUSTOMER_MAP,
     DECLARED_LENGTHS,
@@ -92,20 +93,42 @@ def relation_check_sample(
     dim_date: DataFrame,
     n: int = 10,
 ) -> DataFrame:
-    """Up to ``n`` fact rows resolved through customer, product, store and date."""
+    """Up to ``n`` fact rows resolved through customer, product, store and date.
+
+    A bounded slice of fact rows with all four references set is broadcast
+    against the dimensions, so the fact is never shuffled for a sample; the
+    slice grows tenfold while fewer than ``n`` rows resolve, and the last
+    attempt covers the whole fact, so a short answer means there are fewer
+    than ``n`` joined rows.  The result is written out, so it is stable.
+    """
     c = dim_customer.select(F.col("id").alias("__cid"), "first_name", "last_name")
     p = dim_product.select(F.col("id").alias("__pid"), "name")
     s = dim_store.select(F.col("id").alias("__sid"), "store_name")
     d = dim_date.select(F.col("id").alias("__did"), "date")
-    joined = (
-        fact.join(c, fact["customer_id"] == c["__cid"])
-        .join(p, F.col("product_id") == p["__pid"])
-        .join(s, F.col("store_id") == s["__sid"])
-        .join(d, F.col("date_id") == d["__did"])
-    )
-    return joined.select(
-        "id", "first_name", "last_name", "name", "store_name", "date", "total_price"
-    ).limit(n)
+    linked = fact.filter(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+        & F.col("store_id").isNotNull() & F.col("date_id").isNotNull()
+    ).select("id", "customer_id", "product_id", "store_id", "date_id", "total_price")
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        joined = (
+            rows.join(c, rows["customer_id"] == c["__cid"])
+            .join(p, F.col("product_id") == p["__pid"])
+            .join(s, F.col("store_id") == s["__sid"])
+            .join(d, F.col("date_id") == d["__did"])
+        )
+        return joined.select(
+            "id", "first_name", "last_name", "name", "store_name", "date", "total_price"
+        ).limit(n)
+
+    total = linked.count()
+    take = n * 10
+    while take < total:
+        sample, got = materialize_counted(resolve(F.broadcast(materialize(linked.limit(take)))))
+        if got >= n:
+            return sample
+        take *= 10
+    return materialize(resolve(linked))
 
 
 def staging_length_violations(staging: DataFrame) -> DataFrame:
