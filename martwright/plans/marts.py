@@ -277,14 +277,17 @@ def dm_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     ).orderBy(F.col("rating").desc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
+# The six reporting marts, each a function of a star {table name: DataFrame}.
+MART_BUILDERS = {
+    "dm_product_sales": lambda star: dm_product_sales(star["fact_sales"], star["dim_product"]),
+    "dm_customer_sales": lambda star: dm_customer_sales(star["fact_sales"], star["dim_customer"]),
+    "dm_time_sales": lambda star: dm_time_sales(star["fact_sales"], star["dim_date"]),
+    "dm_store_sales": lambda star: dm_store_sales(star["fact_sales"], star["dim_store"]),
+    "dm_supplier_sales": lambda star: dm_supplier_sales(star["fact_sales"], star["dim_supplier"], star["dim_product"]),
+    "dm_product_quality": lambda star: dm_product_quality(star["fact_sales"], star["dim_product"]),
+}
+
+
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The six marts over a star given as {table name: DataFrame}."""
-    fact = star["fact_sales"]
-    return {
-        "dm_product_sales": dm_product_sales(fact, star["dim_product"]),
-        "dm_customer_sales": dm_customer_sales(fact, star["dim_customer"]),
-        "dm_time_sales": dm_time_sales(fact, star["dim_date"]),
-        "dm_store_sales": dm_store_sales(fact, star["dim_store"]),
-        "dm_supplier_sales": dm_supplier_sales(fact, star["dim_supplier"], star["dim_product"]),
-        "dm_product_quality": dm_product_quality(fact, star["dim_product"]),
-    }
+    return {name: build(star) for name, build in MART_BUILDERS.items()}

@@ -9,6 +9,8 @@ written tables (Parquet footers), not by recomputing the plans.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,19 @@ def mart_order(name: str) -> list:
     }[name]
 
 
+def write_tables(
+    store: TableStore, run: str, builders: dict[str, Callable[[], DataFrame]], parallel: int = 6
+) -> dict[str, int]:
+    """Build and write independent tables from concurrent threads; row counts by name.
+
+    Spark runs the jobs of different threads at the same time, so small
+    tables share the cluster instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(builders)))) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: store.write(run, n, b())) for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
@@ -47,20 +62,24 @@ def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> Data
     """
     run = store.new_run()
     rows = staging.count()
-    counts = {}
-    for name, dim in [
-        ("dim_customer", S.dim_customer(staging)),
-        ("dim_seller", S.dim_seller(staging)),
-        ("dim_product", S.dim_product(staging)),
-        ("dim_store", S.dim_store(staging, rows)),
-        ("dim_supplier", S.dim_supplier(staging, rows)),
-        ("dim_date", S.dim_date(staging, rows)),
-    ]:
-        counts[name] = store.write(run, name, dim)
+    counts = write_tables(
+        store,
+        run,
+        {
+            "dim_customer": lambda: S.dim_customer(staging),
+            "dim_seller": lambda: S.dim_seller(staging),
+            "dim_product": lambda: S.dim_product(staging),
+            "dim_store": lambda: S.dim_store(staging, rows),
+            "dim_supplier": lambda: S.dim_supplier(staging, rows),
+            "dim_date": lambda: S.dim_date(staging, rows),
+        },
+    )
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
     fact = S.fact_sales(staging, written["dim_store"], written["dim_supplier"], written["dim_date"])
-    counts["fact_sales"] = store.write(run, "fact_sales", fact)
-    store.write(run, "_lost_sales", Q.lost_sales_report(staging))
+    counts.update(
+        write_tables(store, run, {"fact_sales": lambda: fact, "_lost_sales": lambda: Q.lost_sales_report(staging)})
+    )
+    counts.pop("_lost_sales")
     store.commit(run)
     return _counts(spark, counts)
 
@@ -72,9 +91,11 @@ def read_star(store: TableStore) -> dict[str, DataFrame]:
 def marts_job(spark: SparkSession, star: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Build and write the six marts (each in its report order); returns row counts."""
     run = store.new_run()
-    counts = {}
-    for name, df in M.build_marts(star).items():
-        counts[name] = store.write(run, name, df.orderBy(*mart_order(name)))
+    counts = write_tables(
+        store,
+        run,
+        {name: (lambda n=name, b=build: b(star).orderBy(*mart_order(n))) for name, build in M.MART_BUILDERS.items()},
+    )
     store.commit(run)
     return _counts(spark, counts)
 
