@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.operators.joins import sized_side
-from martwright.runtime import materialize
+from martwright.runtime import materialize, shuffle_partitions
 from martwright.schemas import STAGING_COLUMNS
 
 _LINES_SCHEMA = T.StructType(
@@ -61,8 +61,17 @@ def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record: file_name, line_no, n_fields, fields, parse_error."""
-    return files.select("file_name", "content").mapInPandas(_split_batches, _LINES_SCHEMA)
+    """One row per data record: file_name, line_no, n_fields, fields, parse_error.
+
+    When the landed table arrives in fewer partitions than the shuffle
+    setting (a few large row groups holding many files), files are first
+    spread by name so that parsing runs on all cores.
+    """
+    files = files.select("file_name", "content")
+    parts = shuffle_partitions(files.sparkSession)
+    if files.rdd.getNumPartitions() < parts:
+        files = files.repartition(parts, "file_name")
+    return files.mapInPandas(_split_batches, _LINES_SCHEMA)
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
@@ -124,6 +133,21 @@ def load_landed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.select(*columns), rejected
 
 
+
+def landed_files_from_folder(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Files of a landing folder as (file_name, content, landed_at) rows.
+
+    Reads with Spark's ``binaryFile`` source (one row per file), decodes UTF-8
+    and takes the modification time as the landing time.
+    """
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return raw.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 # Ship this module's functions to Python workers by value, so tasks do not
 # depend on the package being installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -77,3 +77,16 @@ def test_loader_keeps_every_line_of_the_landed_files(spark, sf001):
             text = r.content[1:] if r.content.startswith("﻿") else r.content
             expected += sum(1 for _ in csv.reader(io.StringIO(text, newline=""))) - 1
     assert accepted.count() == expected
+
+
+def test_landing_folder_reads_every_file(spark, scratch):
+    from martwright.sources.landed_csv import landed_files_from_folder
+
+    for name, ids in [("MOCK_DATA.csv", ["1", "2"]), ("MOCK_DATA (2).csv", ["3"])]:
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join([HEADER] + [_line(id=i) for i in ids]) + "\n")
+    files = landed_files_from_folder(spark, scratch)
+    accepted, rejected = load_landed_files(files)
+    assert sorted((r.source_file, r.id) for r in accepted.collect()) == [
+        ("MOCK_DATA (2).csv", 3), ("MOCK_DATA.csv", 1), ("MOCK_DATA.csv", 2)
+    ]
