@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from martwright.runtime import materialize
 
 
-def components(pairs: DataFrame, node: str, attribute: str, max_rounds: int = 64) -> DataFrame:
+def components(pairs: DataFrame, node: str, attribute: str) -> DataFrame:
     """Map every node of ``pairs`` (node, attribute) to the smallest node of its component.
 
     Rows with a NULL attribute keep their node as a singleton.  Returns
-    (node, component).
+    (node, component).  Labels only ever decrease and are bounded below by
+    the component's smallest node, so the loop ends once a round changes
+    nothing; there is no round limit.
     """
     nodes = pairs.select(F.col(node).alias("node")).filter(F.col("node").isNotNull()).distinct()
     links = pairs.select(F.col(node).alias("node"), F.col(attribute).alias("attr")).filter(
@@ -37,7 +39,7 @@ def components(pairs: DataFrame, node: str, attribute: str, max_rounds: int = 64
     )
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
 
-    for _ in range(max_rounds):
+    while True:
         # Min over neighbours' labels.
         offered = (
             edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
@@ -62,4 +64,3 @@ def components(pairs: DataFrame, node: str, attribute: str, max_rounds: int = 64
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
