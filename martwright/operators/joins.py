@@ -5,33 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.runtime import (
-    broadcast_max_bytes,
-    broadcast_max_rows,
-    estimated_bytes,
-    materialize_counted,
-)
+from martwright.runtime import broadcast_max_rows, materialize_counted
 
 
 def sized_side(df: DataFrame, rows: int | None = None, materialize_first: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only when its measured size is within the bound.
+    """Mark ``df`` for broadcast only when its measured row count is within the bound.
 
     ``rows`` is a row count already known to the caller.  With
     ``materialize_first`` the frame is written out first and its rows are
-    counted during that write.  Otherwise the optimizer's size estimate is
-    used (file sizes for tables read from storage; no job runs).  Above the
-    bound the frame is returned unchanged: Spark plans a shuffle join, which
-    AQE may still turn into a broadcast from runtime sizes, and which splits
-    skewed partitions.
+    counted during that write.  Without a measured count no hint is added:
+    Spark then broadcasts the side only if its own size estimate is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and AQE switches a shuffle join
+    to a broadcast only once the shuffled side proves small at runtime.  Above
+    the bound the frame is returned unchanged: Spark plans a shuffle join,
+    whose skewed partitions AQE splits.
     """
     spark = df.sparkSession
     if materialize_first:
         df, rows = materialize_counted(df)
-    if rows is not None:
-        small = rows <= broadcast_max_rows(spark)
-    else:
-        small = estimated_bytes(df) <= broadcast_max_bytes(spark)
-    return F.broadcast(df) if small else df
+    if rows is not None and rows <= broadcast_max_rows(spark):
+        return F.broadcast(df)
+    return df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:

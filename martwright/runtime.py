@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 # Largest row count of a side that may be broadcast in a join.
 BROADCAST_MAX_ROWS_KEY = "spark.martwright.broadcastMaxRows"
 BROADCAST_MAX_ROWS_DEFAULT = 2_000_000
-# Largest estimated size of a side that may be broadcast when its rows are unknown.
-BROADCAST_MAX_BYTES_KEY = "spark.martwright.broadcastMaxBytes"
-BROADCAST_MAX_BYTES_DEFAULT = 64 * 1024 * 1024
 # Largest measured row count that one task may order on its own (a window
 # without partitioning); above it ranks and sequences are range-partitioned.
 SINGLE_TASK_MAX_ROWS_KEY = "spark.martwright.singleTaskMaxRows"
@@ -81,19 +78,9 @@ def _conf_int(spark: SparkSession, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-def broadcast_max_bytes(spark: SparkSession) -> int:
-    return _conf_int(spark, BROADCAST_MAX_BYTES_KEY, BROADCAST_MAX_BYTES_DEFAULT)
-
-
 def single_task_max_rows(spark: SparkSession) -> int:
     return _conf_int(spark, SINGLE_TASK_MAX_ROWS_KEY, SINGLE_TASK_MAX_ROWS_DEFAULT)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for scans); no job runs."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

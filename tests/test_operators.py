@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import pytest
@@ -109,11 +111,22 @@ def test_group_total_keeps_null_group(spark):
     )
 
 
+def _join_plan(side) -> str:
+    big = side.sparkSession.range(100).withColumnRenamed("id", "k")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        big.join(side, big.k == side.id).explain()
+    return out.getvalue()
+
+
 def test_sized_side_bounds(spark):
     small = spark.range(10)
     spark.conf.set("spark.martwright.broadcastMaxRows", "5")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "broadcast" not in sized_side(small, rows=10)._jdf.queryExecution().logical().toString().lower()
-        assert "broadcast" in sized_side(small, rows=3)._jdf.queryExecution().logical().toString().lower()
+        assert "BroadcastHashJoin" not in _join_plan(sized_side(small, rows=10))
+        assert "BroadcastHashJoin" not in _join_plan(sized_side(small))
+        assert "BroadcastHashJoin" in _join_plan(sized_side(small, rows=3))
     finally:
         spark.conf.unset("spark.martwright.broadcastMaxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
