@@ -9,6 +9,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,26 @@ from martwright.sources.tables import TableStore, read_table
 from martwright.streaming import fact_load, file_ingest, totals
 from martwright.streaming.sources import read_stream
 
+# Packages whose folders hold ``<query>.sql`` beside the code of each query.
+SQL_PACKAGES = ("martwright.plans", "martwright.streaming")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what a query returns, by query name.
+
+    Each statement is a ``<query>.sql`` file kept beside the module that
+    builds the query, and runs over views named like the input tables
+    (``mock_data``, ``wh_fact_sales`` ...).  Only queries whose result plain
+    SQL can state have one; the tests compare each such query with it.
+    """
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for package in SQL_PACKAGES
+        for entry in resources.files(package).iterdir()
+        if entry.name.endswith(".sql")
+    }
+
+
 STORED_STAR = {
     "fact_sales": "wh_fact_sales",
     "dim_customer": "wh_dim_customer",

@@ -5,11 +5,10 @@ from __future__ import annotations
 import pytest
 
 from martwright import queries
-from martwright.oracles import load_oracles
 
 from tests.compare import assert_same_rows
 
-ORACLES = load_oracles()
+ORACLES = queries.reference_sql()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
