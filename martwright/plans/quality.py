@@ -206,6 +206,38 @@ def price_total_mismatches(staging: DataFrame) -> DataFrame:
     )
 
 
+def returned_quantity_report(staging: DataFrame) -> DataFrame:
+    """Per product, the sales that carry no units or no money, beside all its sales.
+
+    A line with quantity 0 but a non-zero total is money without goods (a
+    data error); quantity 0 with no total is an emptied line (a cancellation
+    or return); units with no total are goods without money; a negative
+    quantity is an explicit return.  A NULL or zero total counts as no total.
+    Only products with at least one such line are kept; the NULL product is
+    one group.  One aggregation over two columns and the key, combined
+    map-side, so a product holding a large share of the sales stays cheap.
+    """
+    qty, total = F.col("sale_quantity"), F.coalesce(F.col("sale_total_price"), F.lit(0))
+
+    def lines(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    report = staging.groupBy(F.col("sale_product_id").alias("product_id")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        lines((qty == 0) & (total != 0)).alias("zero_quantity_priced"),
+        lines((qty == 0) & (total == 0)).alias("zero_quantity_unpriced"),
+        lines((qty > 0) & (total == 0)).alias("unpriced_with_quantity"),
+        lines(qty < 0).alias("negative_quantity"),
+        F.coalesce(F.sum(F.when(qty == 0, F.col("sale_total_price"))), F.lit(0))
+        .cast("decimal(20,2)")
+        .alias("zero_quantity_revenue"),
+    )
+    return report.filter(
+        F.col("zero_quantity_priced") + F.col("zero_quantity_unpriced")
+        + F.col("unpriced_with_quantity") + F.col("negative_quantity") > 0
+    )
+
+
 _VERSIONED_DIMENSIONS = [
     ("customer", CUSTOMER_MAP),
     ("seller", SELLER_MAP),

@@ -379,6 +379,10 @@ def price_total_mismatches(spark, data_dir):
     return Q.price_total_mismatches(staging(spark, data_dir))
 
 
+def returned_quantity_report(spark, data_dir):
+    return Q.returned_quantity_report(staging(spark, data_dir))
+
+
 def attribute_version_conflicts(spark, data_dir):
     return Q.attribute_version_conflicts(staging(spark, data_dir))
 
