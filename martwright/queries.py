@@ -23,6 +23,7 @@ from martwright.plans import reports as R
 from martwright.plans import star as S
 from martwright.runtime import work_path
 from martwright.schemas import STAGING_NAMES
+from martwright.sources.landed_csv import load_history
 from martwright.sources.tables import TableStore, read_table
 from martwright.streaming import fact_load, file_ingest, totals
 from martwright.streaming.sources import read_stream
@@ -419,6 +420,11 @@ def load_staging_csv(spark, data_dir):
     return store.read("staging")
 
 
+def staging_load_history(spark, data_dir):
+    files = read_table(spark, data_dir, "mock_files")
+    return load_history(files).orderBy("landed_at", "file_name")
+
+
 def append_star_batch(spark, data_dir):
     return I.append_star_batch(
         spark, staging(spark, data_dir), stored_star(spark, data_dir), _store(spark, "star")

@@ -133,6 +133,42 @@ def load_landed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.select(*columns), rejected
 
 
+def load_history(files: DataFrame) -> DataFrame:
+    """One row per landed file: when it landed and what the load makes of it.
+
+    ``status`` is ``accepted`` or ``rejected`` by the same whole-file rule as
+    ``load_landed_files``; ``records`` counts the file's data records,
+    ``bad_records`` those with a problem, ``rows_loaded`` the staging rows the
+    file adds (0 when rejected) and ``first_problem`` the earliest problem by
+    line.  The per-file tally is joined to the file list, so a file holding
+    only a header still appears, accepted with no records.
+    """
+    tally = (
+        typed_records(split_records(files))
+        .groupBy(F.col("source_file").alias("__file"))
+        .agg(
+            F.count(F.lit(1)).alias("__records"),
+            F.count("problem").alias("__bad"),
+            F.min(F.when(F.col("problem").isNotNull(), F.struct("line_no", "problem"))).alias("__first"),
+        )
+    )
+    landed = files.select("file_name", "landed_at")
+    joined = landed.join(tally, landed["file_name"] == tally["__file"], "left")
+    records = F.coalesce(F.col("__records"), F.lit(0))
+    bad = F.coalesce(F.col("__bad"), F.lit(0))
+    return joined.select(
+        "file_name",
+        "landed_at",
+        F.when(bad > 0, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+        records.alias("records"),
+        bad.alias("bad_records"),
+        F.when(bad > 0, F.lit(0)).otherwise(records).cast("bigint").alias("rows_loaded"),
+        F.when(
+            F.col("__first").isNotNull(),
+            F.format_string("line %d: %s", F.col("__first.line_no"), F.col("__first.problem")),
+        ).alias("first_problem"),
+    )
+
 
 def landed_files_from_folder(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Files of a landing folder as (file_name, content, landed_at) rows.

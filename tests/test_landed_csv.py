@@ -90,3 +90,40 @@ def test_landing_folder_reads_every_file(spark, scratch):
     assert sorted((r.source_file, r.id) for r in accepted.collect()) == [
         ("MOCK_DATA (2).csv", 3), ("MOCK_DATA.csv", 1), ("MOCK_DATA.csv", 2)
     ]
+
+
+def test_load_history_one_row_per_file(spark):
+    from martwright.sources.landed_csv import load_history
+
+    # Made-up files for the test, one of each kind.
+    files = [
+        ("good.csv", "\n".join([HEADER, _line(id="1"), _line(id="2")])),
+        ("header_only.csv", HEADER + "\n"),
+        ("bad_value.csv", "\n".join([HEADER, _line(id="1"), _line(id="2", sale_quantity="x"), _line(id="3", product_price="y")])),
+        ("short.csv", "\n".join([HEADER, ",".join([""] * 49)])),
+        ("open_quote.csv", "\n".join([HEADER, _line(id="1"), _line(id="2", product_name='"never closed')])),
+    ]
+    got = {r.file_name: r for r in load_history(_files(spark, files)).collect()}
+    assert sorted(got) == sorted(name for name, _ in files)
+    summary = {n: (r.status, r.records, r.bad_records, r.rows_loaded) for n, r in got.items()}
+    assert summary["good.csv"] == ("accepted", 2, 0, 2)
+    assert summary["header_only.csv"] == ("accepted", 0, 0, 0)
+    assert summary["bad_value.csv"] == ("rejected", 3, 2, 0)
+    assert summary["short.csv"] == ("rejected", 1, 1, 0)
+    assert summary["open_quote.csv"][0] == "rejected" and summary["open_quote.csv"][3] == 0
+    assert got["good.csv"].first_problem is None
+    assert got["bad_value.csv"].first_problem == "line 2: bad sale_quantity"
+    assert got["short.csv"].first_problem == "line 1: 49 fields, expected 50"
+    assert got["open_quote.csv"].first_problem.startswith("line ")
+    assert got["header_only.csv"].landed_at == dt.datetime(2025, 1, 1, 0, 1)
+
+
+def test_load_history_agrees_with_the_loader(spark, sf001):
+    from martwright.sources.landed_csv import load_history
+
+    files = spark.read.parquet(f"{sf001}/mock_files.parquet")
+    accepted, rejected = load_landed_files(files)
+    history = load_history(files).collect()
+    assert sorted(r.file_name for r in history) == sorted(r.file_name for r in files.select("file_name").collect())
+    assert {r.file_name for r in history if r.status == "rejected"} == {r.file_name for r in rejected.collect()}
+    assert sum(r.rows_loaded for r in history) == accepted.count()
