@@ -32,7 +32,7 @@ from martwright.streaming.sources import read_stream
 SQL_PACKAGES = ("martwright.plans", "martwright.streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     """DuckDB SQL stating what a query returns, by query name.
 
     Each statement is a ``<query>.sql`` file kept beside the module that

@@ -8,7 +8,7 @@ from martwright import queries
 
 from tests.compare import assert_same_rows
 
-ORACLES = queries.reference_sql()
+ORACLES = queries.expected_result_sql()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
