@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.tables import _fs
+from martwright.sources.tables import filesystem
 
 
 def read_stream(
@@ -19,7 +19,7 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    p, fs = _fs(spark, path)
+    p, fs = filesystem(spark, path)
     if fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", str(p.getName())).parquet(str(p.getParent()))
     return reader.parquet(path)
