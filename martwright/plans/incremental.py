@@ -101,11 +101,10 @@ def append_star_batch(
         "dim_date": merge_date_dim(star["dim_date"], batch),
     }
     run = store.new_run()
-    for name, df in merged.items():
-        store.write(run, name, df)
+    counts = {name: store.write(run, name, df) for name, df in merged.items()}
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
     resolved = S.resolve_keys(
-        S.resolvable_sales(batch), written["dim_store"], written["dim_supplier"], written["dim_date"]
+        S.resolvable_sales(batch), written["dim_store"], written["dim_supplier"], written["dim_date"], counts
     )
     base = _max_id(star["fact_sales"]) + 1
     fact = S.fact_columns(resolved, F.monotonically_increasing_id() + F.lit(base))

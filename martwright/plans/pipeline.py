@@ -75,7 +75,7 @@ def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> Data
         },
     )
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
-    fact = S.fact_sales(staging, written["dim_store"], written["dim_supplier"], written["dim_date"])
+    fact = S.fact_sales(staging, written["dim_store"], written["dim_supplier"], written["dim_date"], dict(counts))
     counts.update(
         write_tables(store, run, {"fact_sales": lambda: fact, "_lost_sales": lambda: Q.lost_sales_report(staging)})
     )

@@ -104,14 +104,31 @@ def resolvable_sales(staging: DataFrame) -> DataFrame:
 
 
 def resolve_keys(
-    sales: DataFrame, dim_store_: DataFrame, dim_supplier_: DataFrame, dim_date_: DataFrame
+    sales: DataFrame,
+    dim_store_: DataFrame,
+    dim_supplier_: DataFrame,
+    dim_date_: DataFrame,
+    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Attach store_id, supplier_id and date_id by exact name / date equality."""
-    stores = sized_side(dim_store_.select(F.col("store_name").alias("__store"), F.col("id").alias("store_id")))
+    """Attach store_id, supplier_id and date_id by exact name / date equality.
+
+    ``dim_rows`` holds measured row counts by table name (``dim_store`` ...);
+    a dimension within the broadcast bound is broadcast, so the sales are
+    never shuffled for the lookup.
+    """
+    rows = dim_rows or {}
+    stores = sized_side(
+        dim_store_.select(F.col("store_name").alias("__store"), F.col("id").alias("store_id")),
+        rows=rows.get("dim_store"),
+    )
     suppliers = sized_side(
-        dim_supplier_.select(F.col("supplier_name").alias("__supplier"), F.col("id").alias("supplier_id"))
+        dim_supplier_.select(F.col("supplier_name").alias("__supplier"), F.col("id").alias("supplier_id")),
+        rows=rows.get("dim_supplier"),
+    )
+    dates = sized_side(
+        dim_date_.select(F.col("date").alias("__day"), F.col("id").alias("date_id")),
+        rows=rows.get("dim_date"),
     )
-    dates = sized_side(dim_date_.select(F.col("date").alias("__day"), F.col("id").alias("date_id")))
     return (
         sales.join(stores, sales["store_name"] == stores["__store"])
         .join(suppliers, F.col("supplier_name") == suppliers["__supplier"])
@@ -134,10 +151,14 @@ def fact_columns(resolved: DataFrame, id_col) -> DataFrame:
 
 
 def fact_sales(
-    staging: DataFrame, dim_store_: DataFrame, dim_supplier_: DataFrame, dim_date_: DataFrame
+    staging: DataFrame,
+    dim_store_: DataFrame,
+    dim_supplier_: DataFrame,
+    dim_date_: DataFrame,
+    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per resolvable staging row; ``id`` is unique (not dense)."""
-    resolved = resolve_keys(resolvable_sales(staging), dim_store_, dim_supplier_, dim_date_)
+    resolved = resolve_keys(resolvable_sales(staging), dim_store_, dim_supplier_, dim_date_, dim_rows)
     return fact_columns(resolved, F.monotonically_increasing_id())
 
 

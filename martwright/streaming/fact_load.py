@@ -28,14 +28,30 @@ EPOCH_ID_SHIFT = 1 << 40
 
 
 def resolve_or_quarantine(
-    rows: DataFrame, dim_store: DataFrame, dim_supplier: DataFrame, dim_date: DataFrame
+    rows: DataFrame,
+    dim_store: DataFrame,
+    dim_supplier: DataFrame,
+    dim_date: DataFrame,
+    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Staging rows with store_id, supplier_id, date_id (NULL when unknown) and a reason."""
-    stores = sized_side(dim_store.select(F.col("store_name").alias("__store"), F.col("id").alias("store_id")))
+    """Staging rows with store_id, supplier_id, date_id (NULL when unknown) and a reason.
+
+    ``dim_rows`` holds measured row counts by table name; a dimension within
+    the broadcast bound is broadcast to every micro-batch.
+    """
+    counts = dim_rows or {}
+    stores = sized_side(
+        dim_store.select(F.col("store_name").alias("__store"), F.col("id").alias("store_id")),
+        rows=counts.get("dim_store"),
+    )
     suppliers = sized_side(
-        dim_supplier.select(F.col("supplier_name").alias("__supplier"), F.col("id").alias("supplier_id"))
+        dim_supplier.select(F.col("supplier_name").alias("__supplier"), F.col("id").alias("supplier_id")),
+        rows=counts.get("dim_supplier"),
+    )
+    dates = sized_side(
+        dim_date.select(F.col("date").alias("__day"), F.col("id").alias("date_id")),
+        rows=counts.get("dim_date"),
     )
-    dates = sized_side(dim_date.select(F.col("date").alias("__day"), F.col("id").alias("date_id")))
     parsed = rows.withColumn("sale_day", parse_sale_date("sale_date"))
     joined = (
         parsed.join(stores, parsed["store_name"] == stores["__store"], "left")
@@ -51,11 +67,15 @@ def resolve_or_quarantine(
 
 
 def _load_batch(
-    log: EpochLog, dim_store: DataFrame, dim_supplier: DataFrame, dim_date: DataFrame
+    log: EpochLog,
+    dim_store: DataFrame,
+    dim_supplier: DataFrame,
+    dim_date: DataFrame,
+    dim_rows: dict[str, int],
 ) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, epoch: int) -> None:
         tagged = log.write(
-            "_tagged", epoch, resolve_or_quarantine(batch, dim_store, dim_supplier, dim_date)
+            "_tagged", epoch, resolve_or_quarantine(batch, dim_store, dim_supplier, dim_date, dim_rows)
         )
         resolved = tagged.filter(F.col("reason").isNull()).withColumn(
             "__pos", F.monotonically_increasing_id()
@@ -79,11 +99,16 @@ def run_fact_load_stream(
     target: str,
     checkpoint: str,
 ) -> None:
-    """Drain ``staging_stream`` into the fact and quarantine folders under ``target``."""
+    """Drain ``staging_stream`` into the fact and quarantine folders under ``target``.
+
+    The static dimensions are counted once, before the stream starts, to
+    decide which of them every micro-batch may broadcast.
+    """
     log = EpochLog(staging_stream.sparkSession, target)
+    dim_rows = {"dim_store": dim_store.count(), "dim_supplier": dim_supplier.count(), "dim_date": dim_date.count()}
     query = (
         staging_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_load_batch(log, dim_store, dim_supplier, dim_date))
+        .foreachBatch(_load_batch(log, dim_store, dim_supplier, dim_date, dim_rows))
         .trigger(availableNow=True)
         .start()
     )
