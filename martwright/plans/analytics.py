@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import normalise_email
 from martwright.operators.components import components
-from martwright.operators.joins import sized_side
+from martwright.operators.joins import attach_group_total, sized_side
 
 
 def rating_sales_correlation(product_quality: DataFrame) -> DataFrame:
@@ -93,6 +93,33 @@ def year_over_year_revenue(time_sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
 
 
+def pet_type_category_sales(staging: DataFrame) -> DataFrame:
+    """Sales per (customer pet type, product pet category) and each pair's revenue share.
+
+    Shows whether the owners of a pet type buy the products meant for it.
+    Staging is read because the star keeps neither pet column; every staging
+    sale counts, and a NULL pet type or category is a group of its own.
+    ``revenue_share`` is the pair's part of its pet type's revenue (NULL when
+    that revenue is zero or unknown).  One aggregation combined map-side,
+    then the pet-type totals as a partial aggregate joined back.
+    """
+    pairs = staging.groupBy(F.col("customer_pet_type").alias("pet_type"), "pet_category").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("sale_quantity").cast("bigint").alias("units"),
+        F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"),
+    )
+    with_total = attach_group_total(pairs, ["pet_type"], "revenue", "pet_type_revenue")
+    share = F.when(
+        F.col("pet_type_revenue") != 0,
+        F.col("revenue").cast("double") / F.col("pet_type_revenue").cast("double"),
+    )
+    return with_total.select(
+        "pet_type", "pet_category", "sales", "units", "revenue",
+        F.col("pet_type_revenue").cast("decimal(20,2)").alias("pet_type_revenue"),
+        share.alias("revenue_share"),
+    ).orderBy(F.col("pet_type").asc_nulls_first(), F.col("revenue").desc_nulls_last(), F.col("pet_category").asc_nulls_first())
+
+
 def missing_sale_months(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Calendar months between the first and last sale month with no sale."""
     used = fact.select("date_id").distinct()

@@ -291,6 +291,10 @@ def year_over_year_revenue(spark, data_dir):
     return A.year_over_year_revenue(_time_base(spark, data_dir))
 
 
+def pet_type_category_sales(spark, data_dir):
+    return A.pet_type_category_sales(staging(spark, data_dir))
+
+
 def missing_sale_months(spark, data_dir):
     return A.missing_sale_months(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
