@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import normalise_email
 from martwright.operators.components import components
 from martwright.operators.joins import attach_group_total, sized_side
+from martwright.runtime import materialize
 
 
 def rating_sales_correlation(product_quality: DataFrame) -> DataFrame:
@@ -120,6 +121,56 @@ def pet_type_category_sales(staging: DataFrame) -> DataFrame:
     ).orderBy(F.col("pet_type").asc_nulls_first(), F.col("revenue").desc_nulls_last(), F.col("pet_category").asc_nulls_first())
 
 
+def customer_purchase_cohorts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Buying customers by the month of their first purchase, followed month by month.
+
+    One row per (cohort month, months since the first purchase) in which any
+    customer of the cohort bought: active customers, their revenue and sale
+    count, the cohort's size and the active share of it (retention).  Sales
+    without a customer, or whose date has no year or month, are left out.
+
+    The fact is first reduced to one row per (customer, month), aggregated
+    map-side so a customer holding many sales costs one row per month; that
+    table is written once and both the first months and the cohort cells
+    read it.
+    """
+    dates = sized_side(dim_date.select(F.col("id").alias("__did"), "year", "month"))
+    by_date = (
+        fact.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "date_id")
+        .agg(F.sum("total_price").alias("__rev"), F.count(F.lit(1)).alias("__n"))
+    )
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    customer_months = materialize(
+        by_date.join(dates, by_date["date_id"] == dates["__did"])
+        .filter(F.col("year").isNotNull() & F.col("month").isNotNull())
+        .groupBy("customer_id", month_index.alias("__m"))
+        .agg(F.sum("__rev").alias("__rev"), F.sum("__n").alias("__n"))
+    )
+    firsts = customer_months.groupBy(F.col("customer_id").alias("__cid")).agg(F.min("__m").alias("__first"))
+    cells = (
+        customer_months.join(firsts, customer_months["customer_id"] == firsts["__cid"])
+        .groupBy("__first", (F.col("__m") - F.col("__first")).alias("__k"))
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("__rev").cast("decimal(20,2)").alias("revenue"),
+            F.sum("__n").cast("bigint").alias("sales"),
+        )
+    )
+    sizes = firsts.groupBy(F.col("__first").alias("__c")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    joined = cells.join(sizes, cells["__first"] == sizes["__c"])
+    return joined.select(
+        F.floor(F.col("__first") / 12).cast("int").alias("cohort_year"),
+        (F.pmod(F.col("__first"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
+        F.col("__k").cast("int").alias("months_since_first"),
+        "active_customers",
+        "revenue",
+        "sales",
+        "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    ).orderBy("cohort_year", "cohort_month", "months_since_first")
+
+
 def missing_sale_months(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Calendar months between the first and last sale month with no sale."""
     used = fact.select("date_id").distinct()

@@ -295,6 +295,10 @@ def pet_type_category_sales(spark, data_dir):
     return A.pet_type_category_sales(staging(spark, data_dir))
 
 
+def customer_purchase_cohorts(spark, data_dir):
+    return A.customer_purchase_cohorts(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
+
+
 def missing_sale_months(spark, data_dir):
     return A.missing_sale_months(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
