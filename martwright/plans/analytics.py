@@ -171,6 +171,50 @@ def customer_purchase_cohorts(fact: DataFrame, dim_date: DataFrame) -> DataFrame
     ).orderBy("cohort_year", "cohort_month", "months_since_first")
 
 
+def seller_customer_country_revenue(
+    fact: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame
+) -> DataFrame:
+    """Revenue, sales and buyers per (seller country, customer country).
+
+    Every sale counts: a seller or customer that is NULL or missing from its
+    dimension gives a NULL country, so the revenue adds up to the fact's.
+    ``buyers`` counts distinct non-NULL customers; ``cross_border`` is true
+    when both countries are known and differ.  The fact is reduced step by
+    step, (seller, customer) then (seller country, customer), each step
+    aggregated map-side before its shuffle, so every join meets fewer rows
+    and a seller holding a large share of the sales is combined early.
+    """
+    sellers = sized_side(dim_seller.select(F.col("id").alias("__sid"), F.col("country").alias("seller_country")))
+    customers = sized_side(
+        dim_customer.select(F.col("id").alias("__cid"), F.col("country").alias("customer_country"))
+    )
+    pairs = fact.groupBy("seller_id", "customer_id").agg(
+        F.sum("total_price").alias("__rev"), F.count(F.lit(1)).alias("__n")
+    )
+    by_seller_country = (
+        pairs.join(sellers, pairs["seller_id"] == sellers["__sid"], "left")
+        .groupBy("seller_country", "customer_id")
+        .agg(F.sum("__rev").alias("__rev"), F.sum("__n").alias("__n"))
+    )
+    flows = (
+        by_seller_country.join(customers, by_seller_country["customer_id"] == customers["__cid"], "left")
+        .groupBy("seller_country", "customer_country")
+        .agg(
+            F.sum("__n").cast("bigint").alias("sales"),
+            F.sum("__rev").cast("decimal(20,2)").alias("revenue"),
+            F.count("customer_id").alias("buyers"),
+        )
+    )
+    return flows.select(
+        "seller_country", "customer_country", "sales", "revenue", "buyers",
+        (F.col("seller_country") != F.col("customer_country")).alias("cross_border"),
+    ).orderBy(
+        F.col("revenue").desc_nulls_last(),
+        F.col("seller_country").asc_nulls_first(),
+        F.col("customer_country").asc_nulls_first(),
+    )
+
+
 def missing_sale_months(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Calendar months between the first and last sale month with no sale."""
     used = fact.select("date_id").distinct()
