@@ -238,6 +238,36 @@ def returned_quantity_report(staging: DataFrame) -> DataFrame:
     )
 
 
+def product_lifecycle_violations(staging: DataFrame) -> DataFrame:
+    """Per product, sales dated before the product's release or after its expiry.
+
+    The release and expiry dates are read from the sale's own staging row
+    and parsed by the same strict ``M/d/yyyy`` rule as the sale date (they
+    share the format); a date that does not parse, or is missing, raises no
+    violation.  Only products with a violation are kept; the NULL product is
+    one group.  Rows are filtered before a map-side-combined aggregation.
+    """
+    sale = parse_sale_date("sale_date")
+    release = parse_sale_date("product_release_date")
+    expiry = parse_sale_date("product_expiry_date")
+    flagged = staging.select(
+        F.col("sale_product_id").alias("product_id"),
+        (sale < release).alias("__early"),
+        (sale > expiry).alias("__late"),
+        "sale_total_price",
+    ).filter(F.col("__early") | F.col("__late"))
+    return flagged.groupBy("product_id").agg(
+        F.count(F.when(F.col("__early"), F.lit(1))).alias("sales_before_release"),
+        F.coalesce(F.sum(F.when(F.col("__early"), F.col("sale_total_price"))), F.lit(0))
+        .cast("decimal(20,2)")
+        .alias("revenue_before_release"),
+        F.count(F.when(F.col("__late"), F.lit(1))).alias("sales_after_expiry"),
+        F.coalesce(F.sum(F.when(F.col("__late"), F.col("sale_total_price"))), F.lit(0))
+        .cast("decimal(20,2)")
+        .alias("revenue_after_expiry"),
+    )
+
+
 _VERSIONED_DIMENSIONS = [
     ("customer", CUSTOMER_MAP),
     ("seller", SELLER_MAP),

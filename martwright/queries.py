@@ -398,6 +398,10 @@ def returned_quantity_report(spark, data_dir):
     return Q.returned_quantity_report(staging(spark, data_dir))
 
 
+def product_lifecycle_violations(spark, data_dir):
+    return Q.product_lifecycle_violations(staging(spark, data_dir))
+
+
 def attribute_version_conflicts(spark, data_dir):
     return Q.attribute_version_conflicts(staging(spark, data_dir))
 

@@ -47,3 +47,30 @@ def test_returned_quantity_report_one_hot_product(spark):
     assert row.zero_quantity_unpriced == sum(q == 0 and p == 0 for q, p in lines)
     assert row.unpriced_with_quantity == sum(q > 0 and p == 0 for q, p in lines)
     assert row.zero_quantity_revenue == money(sum(p for q, p in lines if q == 0))
+
+
+def test_product_lifecycle_violations_edges(spark):
+    def sale(product, day, release, expiry, price):
+        return {
+            "sale_product_id": product, "sale_date": day, "product_release_date": release,
+            "product_expiry_date": expiry, "sale_total_price": money(price),
+        }
+
+    rows = [
+        sale(1, "1/5/2022", "1/6/2022", "1/1/2030", 3),   # a day before release
+        sale(1, "1/6/2022", "1/6/2022", "1/6/2022", 4),   # on both boundaries: fine
+        sale(1, "2/1/2030", "1/1/2020", "01/31/2030", 5),  # a day after expiry (leading zero)
+        sale(2, "3/3/2021", "2021-04-01", None, 6),       # ISO release does not parse; no expiry
+        sale(2, "2/30/2021", "1/1/2025", "1/1/2000", 7),  # impossible sale day: no violation
+        sale(3, "6/1/2021", "7/1/2021", "5/1/2021", 8),   # both at once
+        sale(None, "6/1/2021", "7/1/2021", None, 9),      # the NULL product is a group
+    ]
+    got = {
+        r.product_id: (r.sales_before_release, r.revenue_before_release, r.sales_after_expiry, r.revenue_after_expiry)
+        for r in Q.product_lifecycle_violations(staging_rows(spark, rows)).collect()
+    }
+    assert got == {
+        1: (1, money(3), 1, money(5)),
+        3: (1, money(8), 1, money(8)),
+        None: (1, money(9), 0, money(0)),
+    }
