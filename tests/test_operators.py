@@ -103,6 +103,18 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs)
 
 
+def test_components_with_one_hot_attribute(spark):
+    """One email shared by a third of the rows, repeated, bridging two chains."""
+    rnd = random.Random(5)
+    hot = [(n, "shared") for n in range(1000, 2500)] * 2
+    pairs = hot + [(i, f"a{i // 3}") for i in range(1, 300)] + [(3000 + i, f"b{i // 2}") for i in range(200)]
+    pairs += [(299, "shared"), (3199, "shared")] + [(rnd.randint(5000, 5100), None) for _ in range(50)]
+    rnd.shuffle(pairs)
+    df = spark.createDataFrame(pairs, "node bigint, attr string")
+    got = {r.node: r.component for r in components(df, "node", "attr").collect()}
+    assert got == _union_find(pairs)
+
+
 def test_group_total_keeps_null_group(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 5), (None, None), ("b", None)], "g string, v int")
     got = sorted(((r.g, r.v, r.t) for r in attach_group_total(df, ["g"], "v", "t").collect()), key=str)
