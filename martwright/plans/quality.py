@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_sale_date
 from martwright.functions.text import fold_name, is_blank
-from martwright.runtime import materialize, materialize_counted
+from martwright.runtime import broadcast_max_rows, materialize, materialize_counted
 from martwright.schemas import (
     CUSTOMER_MAP,
     DECLARED_LENGTHS,
@@ -97,9 +97,11 @@ def relation_check_sample(
 
     A bounded slice of fact rows with all four references set is broadcast
     against the dimensions, so the fact is never shuffled for a sample; the
-    slice grows tenfold while fewer than ``n`` rows resolve, and the last
-    attempt covers the whole fact, so a short answer means there are fewer
-    than ``n`` joined rows.  The result is written out, so it is stable.
+    slice grows tenfold while fewer than ``n`` rows resolve and while it stays
+    within the broadcast bound (``spark.martwright.broadcastMaxRows``).  The
+    last attempt joins the whole fact without a hint, leaving the strategy to
+    Spark's size checks, so a short answer means there are fewer than ``n``
+    joined rows.  The result is written out, so it is stable.
     """
     c = dim_customer.select(F.col("id").alias("__cid"), "first_name", "last_name")
     p = dim_product.select(F.col("id").alias("__pid"), "name")
@@ -122,8 +124,9 @@ def relation_check_sample(
         ).limit(n)
 
     total = linked.count()
+    bound = broadcast_max_rows(fact.sparkSession)
     take = n * 10
-    while take < total:
+    while take < total and take <= bound:
         sample, got = materialize_counted(resolve(F.broadcast(materialize(linked.limit(take)))))
         if got >= n:
             return sample

@@ -74,3 +74,30 @@ def test_product_lifecycle_violations_edges(spark):
         3: (1, money(8), 1, money(8)),
         None: (1, money(9), 0, money(0)),
     }
+
+
+def test_relation_check_sample_when_few_rows_resolve(spark):
+    import datetime as dt
+
+    from tests.builders import fact
+
+    # 300 fact rows; only customer 1 exists, so rows with customer 1 alone resolve.
+    f = fact(spark, [
+        {"customer_id": 1 if i % 100 == 0 else 2, "product_id": 5, "store_id": 7, "date_id": 9,
+         "supplier_id": 1, "quantity": 1, "total_price": "1.00"}
+        for i in range(300)
+    ])
+    customers = spark.createDataFrame([(1, "Ann", "Lee")], "id bigint, first_name string, last_name string")
+    products = spark.createDataFrame([(5, "bowl")], "id bigint, name string")
+    stores = spark.createDataFrame([(7, "Paws")], "id int, store_name string")
+    dates = spark.createDataFrame([(9, dt.date(2021, 1, 2))], "id int, date date")
+    expected = [1, 101, 201]
+    for bound in ("50", None):
+        if bound:
+            spark.conf.set("spark.martwright.broadcastMaxRows", bound)
+        try:
+            rows = Q.relation_check_sample(f, customers, products, stores, dates).collect()
+        finally:
+            spark.conf.unset("spark.martwright.broadcastMaxRows")
+        assert sorted(r.id for r in rows) == expected
+        assert {(r.first_name, r.name, r.store_name, r.date) for r in rows} == {("Ann", "bowl", "Paws", dt.date(2021, 1, 2))}
