@@ -102,12 +102,15 @@ def pet_type_category_sales(staging: DataFrame) -> DataFrame:
     sale counts, and a NULL pet type or category is a group of its own.
     ``revenue_share`` is the pair's part of its pet type's revenue (NULL when
     that revenue is zero or unknown).  One aggregation combined map-side,
-    then the pet-type totals as a partial aggregate joined back.
+    written once (staging is scanned once), then the pet-type totals as a
+    partial aggregate of that small table joined back.
     """
-    pairs = staging.groupBy(F.col("customer_pet_type").alias("pet_type"), "pet_category").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum("sale_quantity").cast("bigint").alias("units"),
-        F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"),
+    pairs = materialize(
+        staging.groupBy(F.col("customer_pet_type").alias("pet_type"), "pet_category").agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("sale_quantity").cast("bigint").alias("units"),
+            F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"),
+        )
     )
     with_total = attach_group_total(pairs, ["pet_type"], "revenue", "pet_type_revenue")
     share = F.when(
