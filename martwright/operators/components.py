@@ -2,12 +2,14 @@
 
 Nodes (for example customer ids) are linked when they share an attribute
 value (for example an email).  No pair of nodes is ever generated: each
-attribute value links its nodes to the smallest node carrying it (a star),
-and labels then shrink by min-propagation over those edges combined with
-pointer jumping (a label takes its own label's label), which needs a number
-of rounds logarithmic in the component diameter.  Every round is a few
-aggregations and joins; its result is written to the shared checkpoint
-folder, so lineage stays short and a lost executor costs one round at most.
+attribute value links its nodes to the smallest node carrying it (a star).
+Every round offers each node the smallest label of its neighbours, hands an
+improved label on to the node that the old label names (the parent), and then
+follows labels one hop (pointer jumping).  The hand-over merges whole labelled
+groups at once, so the rounds grow with the logarithm of a chain's length
+rather than with the length.  Every round is one job of a few aggregations and
+joins whose result is written to the shared checkpoint folder, so lineage stays
+short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.runtime import materialize
+from martwright.runtime import materialize, materialize_measured
 
 
 def components(pairs: DataFrame, node: str, attribute: str) -> DataFrame:
@@ -40,27 +42,26 @@ def components(pairs: DataFrame, node: str, attribute: str) -> DataFrame:
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
 
     while True:
-        # Min over neighbours' labels.
-        offered = (
-            edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
-            .groupBy("src")
-            .agg(F.min("offer").alias("offer"))
+        offers = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
+            F.col("src").alias("node"), "offer"
         )
-        stepped = labels.join(offered, labels["node"] == offered["src"], "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        met = labels.join(best, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("offer")
         )
-        # Pointer jumping: follow the label one hop.
-        parent = stepped.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
-        jumped = stepped.join(parent, stepped["label"] == parent["__n"], "left").select(
-            "node", F.least("label", F.coalesce("__l", "label")).alias("label")
+        # The parent (the node named by the old label) gets the improved label too.
+        handed = met.filter(F.col("offer") < F.col("label")).select(
+            F.col("label").alias("node"), F.lit(None).cast(met.schema["label"].dataType).alias("label"), "offer"
+        )
+        stepped = (
+            met.unionByName(handed).groupBy("node").agg(F.max("label").alias("old"), F.min("offer").alias("label"))
         )
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("__old")), "node")
-            .filter(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
+        # Pointer jumping: follow the label one hop.
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        jumped = stepped.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
         )
-        labels = jumped
-        if changed == 0:
+        moved, measured = materialize_measured(jumped, changed=F.count_if(F.col("label") != F.col("old")))
+        labels = moved.select("node", "label")
+        if not measured["changed"]:
             return labels.select("node", F.col("label").alias("component"))

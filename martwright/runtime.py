@@ -8,8 +8,9 @@ library never invents a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count of a side that may be broadcast in a join.
@@ -46,13 +47,19 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/martwright-work/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the row count, observed during the write."""
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` that also returns aggregates observed during the write."""
     spark = df.sparkSession
     path = work_path(spark, "stage")
-    seen = Observation("rows")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.parquet(path), int(seen.get["rows"])
+    seen = Observation("measures")
+    df.observe(seen, *[column.alias(name) for name, column in measures.items()]).write.parquet(path)
+    return spark.read.parquet(path), seen.get
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed during the write."""
+    written, measured = materialize_measured(df, rows=F.count(F.lit(1)))
+    return written, int(measured["rows"])
 
 
 def materialize(df: DataFrame) -> DataFrame:
