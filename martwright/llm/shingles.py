@@ -16,6 +16,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Separates words at everything in ASCII that is no letter or digit.
+NO_LETTER_OR_DIGIT = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 # A-Z fold to a-z; every byte gets a random value.
 _BYTE = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED = _BYTE.copy()
@@ -47,12 +49,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word of ``text``, in order, A-Z folded to a-z."""
+def word_hashes(text: str | None, blank: np.ndarray = _SPACE) -> np.ndarray:
+    """One 64-bit hash per word of ``text``, in order, A-Z folded to a-z.
+
+    ``blank`` says for each byte whether it separates words.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
     if not len(data):
         return np.empty(0, dtype=np.uint64)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    edges = np.flatnonzero(np.diff(blank[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     up, down = _tables(len(data) + 1)
     sums = np.concatenate(([np.uint64(0)], np.cumsum(_FOLDED[data] * up[: len(data)], dtype=np.uint64)))
