@@ -91,6 +91,23 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     )
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each span (as ``secret_spans`` orders them) replaced by its kind in square brackets."""
+    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        out = F.concat(done["out"], before, F.lit("["), span["kind"], F.lit("]"))
+        # A span that begins inside the one before only widens it.
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= done["at"], out).otherwise(done["out"]).alias("out"),
+        )
+
+    rest = F.aggregate(spans, state, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
