@@ -17,6 +17,7 @@ from martwright.llm.decontamination import find_benchmark_copies
 from martwright.llm.language_profiles import UNKNOWN, identify_languages
 from martwright.llm.secret_ledger import redacted, scan_versions
 from martwright.llm.similarity_join import near_copies
+from martwright.operators.joins import sized_side
 from martwright.runtime import materialize, work_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -37,7 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = materialize(find_benchmark_copies(docs, benchmark).select("doc_id").distinct())
+    found = sized_side(find_benchmark_copies(docs, benchmark).select("doc_id").distinct(), materialize_first=True)
     return docs.join(found, "doc_id", "left_anti").select(COLUMNS)
 
 
@@ -45,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Replace secrets in the texts by their kind."""
     versions = docs.select(F.col("doc_id").alias("path"), F.lit(0).alias("version"), "text")
     found = scan_versions(versions, work_path(spark, "secret-ledger")).filter(F.size("spans") > 0)
-    found = materialize(found.select(F.col("path").alias("doc_id"), "spans"))
+    found = sized_side(found.select(F.col("path").alias("doc_id"), "spans"), materialize_first=True)
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
     clean = docs.join(found, "doc_id", "left").withColumn("text", text)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from martwright.llm.prefix_tree import similar_groups
 from martwright.llm.shingles import mix, shingle_set
 from martwright.operators.components import components
+from martwright.operators.joins import sized_side
 from martwright.runtime import materialize, materialize_measured
 
 WIDTH = 5
@@ -93,7 +94,8 @@ def _grouped(tasks: DataFrame, texts: DataFrame) -> DataFrame:
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "task": key[0], "link": ids[groups]})
 
-    found = tasks.join(texts, "id").groupBy("task").applyInPandas(group, "id long, task string, link long")
+    # Few texts have near copies; while their number allows, only those are shuffled.
+    found = texts.join(sized_side(tasks, materialize_first=True), "id").groupBy("task").applyInPandas(group, "id long, task string, link long")
     return found.select("id", F.concat_ws("/", "task", "link").alias("link"))
 
 
