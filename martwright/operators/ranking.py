@@ -81,6 +81,21 @@ def with_sequence(
     return numbered.withColumn(out, (F.col(_BEFORE) + F.lit(start)).cast("int")).drop(_BEFORE)
 
 
+def with_row_numbers(df: DataFrame, out: str) -> DataFrame:
+    """Dense bigint numbers from 0 over the rows of a written table, in no set order.
+
+    Each partition numbers its own rows and adds the row counts of the
+    partitions before it, so no row is moved.
+    """
+    place = F.monotonically_increasing_id()
+    placed = df.withColumn("__place", place).withColumn(_PART, F.shiftright("__place", 33))
+    sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("__total"))
+    offsets = sizes.select(_PART, _ahead(Window.orderBy(_PART), "__total").alias("__offset"))
+    local = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = placed.join(F.broadcast(offsets), _PART)
+    return numbered.withColumn(out, local + F.col("__offset")).drop("__place", "__offset", _PART)
+
+
 def with_rank(
     df: DataFrame,
     col: str,

@@ -65,6 +65,49 @@ def month_over_month_revenue(time_sales: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
+def store_weekday_sales(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue, sale count and share of the store's revenue per store and day of week.
+
+    Monday is 1; sales without a date have a NULL weekday of their own.  The
+    fact is reduced to (store, day) before it meets the dimensions.
+    """
+    per_day = fact.groupBy("store_id", "date_id").agg(
+        F.sum("total_price").alias("__sum"), F.count(F.lit(1)).alias("__rows")
+    )
+    stores = dim_store.select(F.col("id").alias("store_id"), "store_name")
+    days = dim_date.select(F.col("id").alias("date_id"), (F.weekday("date") + 1).alias("weekday"))
+    sales = per_day.join(stores, "store_id").join(days, "date_id").groupBy("store_id", "store_name", "weekday")
+    # At most eight rows per store meet in the window.
+    total = F.sum("revenue").over(Window.partitionBy("store_id")).cast("double")
+    return sales.agg(
+        F.sum("__sum").cast("decimal(20,2)").alias("revenue"), F.sum("__rows").alias("sale_count")
+    ).withColumn("revenue_share", F.when(total != 0, F.col("revenue").cast("double") / total))
+
+
+def monthly_seasonality(months: DataFrame) -> DataFrame:
+    """How each calendar month sells against its year's average month, over all years.
+
+    ``months`` has year, month and monthly_revenue.  Months without revenue are
+    absent, not zero; each year weighs the same.
+    """
+    sales = months.filter("year is not null and month is not null").groupBy("year", "month").agg(
+        F.sum("monthly_revenue").cast("double").alias("revenue")
+    )
+    average = F.avg("revenue").over(Window.partitionBy("year"))
+    ratios = sales.filter("revenue is not null").withColumn("average", average).filter("average != 0")
+    ratio = F.col("revenue") / F.col("average")
+    return (
+        ratios.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("year_count"),
+            F.avg(ratio).alias("seasonal_index"),
+            F.min(ratio).alias("lowest_ratio"),
+            F.max(ratio).alias("highest_ratio"),
+        )
+        .orderBy("month")
+    )
+
+
 def year_over_year_revenue(time_sales: DataFrame) -> DataFrame:
     """Each month against the same month one year earlier (NULL when absent).
 

@@ -2,9 +2,9 @@
 
 Existing dimension rows and ids never change.  New members get ids after the
 current maximum, numbered in key order by the range-partitioned sequence.
-A batch is identified by an order-independent fingerprint of its rows; the
-merged dimensions and the batch's fact rows are written first and a marker
-for the fingerprint is created last, so a rerun of an applied batch appends
+A batch is identified by an order-independent fingerprint of its rows, which is
+part of the name of the run that holds the merged dimensions and the batch's
+fact rows.  The run is committed last, so a rerun of an applied batch appends
 nothing and a rerun after a stop redoes the unfinished batch.
 """
 
@@ -28,14 +28,18 @@ from martwright.schemas import (
     STORE_MAP,
     SUPPLIER_MAP,
 )
-from martwright.sources.tables import TableStore, list_names, touch
+from martwright.sources.tables import FACT_BATCH, TableStore, read_star
 
 
 def batch_fingerprint(batch: DataFrame) -> str:
-    """Row count plus the sum of 64-bit row hashes: equal for equal multisets of rows."""
+    """Row count plus the sum of 64-bit row hashes: equal for equal multisets of rows.
+
+    The hash skips NULLs, so each column's NULL flag is hashed beside it.
+    """
+    flags = [F.col(name).isNull() for name in batch.columns]
     row = batch.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*batch.columns, *flags).cast("decimal(38,0)")).alias("h"),
     ).first()
     digest = row["h"] if row["h"] is not None else 0
     return f"{row['n']}_{digest}".replace("-", "n")
@@ -80,17 +84,22 @@ def merge_date_dim(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def append_star_batch(
     spark: SparkSession, batch: DataFrame, star: dict[str, DataFrame], store: TableStore
 ) -> DataFrame:
-    """Merge ``batch`` into ``star``; write merged dimensions and the new fact rows.
+    """Merge ``batch`` into the star of ``store``; returns the appended fact rows.
 
-    ``store`` receives a run with the merged dimensions and, under
-    ``fact_batches/<fingerprint>``, the appended fact rows.  Returns those
-    rows, or no rows when the batch was applied before.
+    An empty ``store`` first takes over the fact of ``star``; later batches build
+    on what the store holds and ``star`` is not read.  A batch applied before
+    appends nothing and returns no rows.
     """
     fingerprint = batch_fingerprint(batch)
-    marker = f"{store.root}/_applied/{fingerprint}"
-    batch_path = f"{store.root}/fact_batches/{fingerprint}"
-    if fingerprint in list_names(spark, f"{store.root}/_applied"):
-        return spark.read.parquet(batch_path).limit(0)
+    runs = store.committed_runs()
+    applied = [run for run in runs if run.endswith(f"-{fingerprint}")]
+    if applied:
+        return spark.read.parquet(store.run_path(applied[0], FACT_BATCH)).limit(0)
+    run = f"{store.new_run()}-{fingerprint}"
+    if runs:
+        star = read_star(store)
+    else:
+        store.write(run, "fact_sales", star["fact_sales"].select(*FACT_COLUMNS))
 
     merged = {
         "dim_customer": merge_natural_dim(star["dim_customer"], batch, CUSTOMER_MAP),
@@ -100,7 +109,6 @@ def append_star_batch(
         "dim_supplier": merge_named_dim(star["dim_supplier"], batch, SUPPLIER_MAP),
         "dim_date": merge_date_dim(star["dim_date"], batch),
     }
-    run = store.new_run()
     counts = {name: store.write(run, name, df) for name, df in merged.items()}
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
     resolved = S.resolve_keys(
@@ -108,10 +116,9 @@ def append_star_batch(
     )
     base = _max_id(star["fact_sales"]) + 1
     fact = S.fact_columns(resolved, F.monotonically_increasing_id() + F.lit(base))
-    fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(batch_path)
+    store.write(run, FACT_BATCH, fact.select(*FACT_COLUMNS))
     store.commit(run)
-    touch(spark, marker)
-    return spark.read.parquet(batch_path)
+    return spark.read.parquet(store.run_path(run, FACT_BATCH))
 
 
 def upsert_customers(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from martwright.plans import quality as Q
 from martwright.plans import star as S
 from martwright.schemas import STAR_TABLES
 from martwright.sources.landed_csv import load_landed_files
-from martwright.sources.tables import TableStore
+from martwright.sources.tables import TableStore, read_star
 
 STAGES = ("star", "marts", "all")
 
@@ -29,7 +29,7 @@ def mart_order(name: str) -> list:
     return {
         "dm_product_sales": [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
         "dm_customer_sales": [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
-        "dm_time_sales": [F.col("year").asc(), F.col("month").asc()],
+        "dm_time_sales": [F.col("year").asc(), F.col("month").asc(), F.col("quarter").asc()],
         "dm_store_sales": [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()],
         "dm_supplier_sales": [F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc_nulls_last()],
         "dm_product_quality": [F.col("rating").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
@@ -84,8 +84,12 @@ def star_job(spark: SparkSession, staging: DataFrame, store: TableStore) -> Data
     return _counts(spark, counts)
 
 
-def read_star(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read(name) for name in STAR_TABLES}
+def write_mart(store: TableStore, name: str, mart: DataFrame) -> DataFrame:
+    """Write one mart table as a run of its own and return it, read back in its order."""
+    run = store.new_run()
+    store.write(run, name, mart.orderBy(*mart_order(name)))
+    store.commit(run)
+    return store.spark.read.parquet(store.run_path(run, name)).orderBy(*mart_order(name))
 
 
 def marts_job(spark: SparkSession, star: dict[str, DataFrame], store: TableStore) -> DataFrame:
@@ -127,17 +131,21 @@ def refresh_warehouse(
 
 
 def load_staging_job(spark: SparkSession, files: DataFrame, store: TableStore) -> DataFrame:
-    """Load landed CSV files into a new staging table; rejected files are quarantined.
+    """Append landed CSV files to the staging table of ``store``; returns its row count.
 
-    Writes ``staging`` (accepted rows with source_file) and ``rejected_files``
-    (file_name, bad_lines, reason) and returns the staging row count.
+    The run holds the new rows (``staging``, with source_file), the
+    ``rejected_files`` (file_name, bad_lines, reason) and the ``row_counts``
+    before and after.  ``store.read_appended("staging")`` reads the whole table;
+    a file that is loaded again adds its lines again.
     """
+    before = store.read_appended("staging").count() if store.committed_runs() else 0
     accepted, rejected = load_landed_files(files)
     run = store.new_run()
     store.write(run, "rejected_files", rejected)
     rows = store.write(run, "staging", accepted)
+    store.write(run, "row_counts", _counts(spark, {"staging_before": before, "staging": before + rows}))
     store.commit(run)
-    return _counts(spark, {"staging": rows})
+    return _counts(spark, {"staging": before + rows})
 
 
 def load_and_refresh(
@@ -149,11 +157,11 @@ def load_and_refresh(
 ) -> DataFrame:
     """Landed files to staging, star and marts; row counts of every table.
 
-    Each stage replaces its store's tables as a whole, so a rerun after a
-    stop rebuilds from the landed files and never holds a file twice.
+    The files are added to the staging table; star and marts are rebuilt from all
+    of it and replaced as a whole.
     """
     staging_counts = load_staging_job(spark, files, staging_store)
-    staging = staging_store.read("staging").drop("source_file")
+    staging = staging_store.read_appended("staging").drop("source_file")
     star_counts = star_job(spark, staging, star_store)
     mart_counts = marts_job(spark, read_star(star_store), mart_store)
     return staging_counts.unionByName(star_counts).unionByName(mart_counts)
@@ -167,8 +175,10 @@ def dedup_staging_job(spark: SparkSession, staging: DataFrame, store: TableStore
     read = staging.count()
     run = store.new_run()
     written = store.write(run, "staging", Q.dedup_staging(staging))
+    report = spark.createDataFrame([(read, written)], "rows_read bigint, rows_written bigint")
+    store.write(run, "row_counts", report)
     store.commit(run)
-    return spark.createDataFrame([(read, written)], "rows_read bigint, rows_written bigint")
+    return report
 
 
 def main(argv: list[str] | None = None) -> int:

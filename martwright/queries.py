@@ -115,29 +115,35 @@ def _dim(spark, data_dir, name):
 
 
 def dm_product_sales(spark, data_dir):
-    return M.dm_product_sales(_fact(spark, data_dir), _dim(spark, data_dir, "product"))
+    mart = M.dm_product_sales(_fact(spark, data_dir), _dim(spark, data_dir, "product"))
+    return P.write_mart(_store(spark, "marts"), "dm_product_sales", mart)
 
 
 def dm_customer_sales(spark, data_dir):
-    return M.dm_customer_sales(_fact(spark, data_dir), _dim(spark, data_dir, "customer"))
+    mart = M.dm_customer_sales(_fact(spark, data_dir), _dim(spark, data_dir, "customer"))
+    return P.write_mart(_store(spark, "marts"), "dm_customer_sales", mart)
 
 
 def dm_time_sales(spark, data_dir):
-    return M.dm_time_sales(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
+    mart = M.dm_time_sales(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
+    return P.write_mart(_store(spark, "marts"), "dm_time_sales", mart)
 
 
 def dm_store_sales(spark, data_dir):
-    return M.dm_store_sales(_fact(spark, data_dir), _dim(spark, data_dir, "store"))
+    mart = M.dm_store_sales(_fact(spark, data_dir), _dim(spark, data_dir, "store"))
+    return P.write_mart(_store(spark, "marts"), "dm_store_sales", mart)
 
 
 def dm_supplier_sales(spark, data_dir):
-    return M.dm_supplier_sales(
+    mart = M.dm_supplier_sales(
         _fact(spark, data_dir), _dim(spark, data_dir, "supplier"), _dim(spark, data_dir, "product")
     )
+    return P.write_mart(_store(spark, "marts"), "dm_supplier_sales", mart)
 
 
 def dm_product_quality(spark, data_dir):
-    return M.dm_product_quality(_fact(spark, data_dir), _dim(spark, data_dir, "product"))
+    mart = M.dm_product_quality(_fact(spark, data_dir), _dim(spark, data_dir, "product"))
+    return P.write_mart(_store(spark, "marts"), "dm_product_quality", mart)
 
 
 def dm_seller_sales(spark, data_dir):
@@ -305,6 +311,14 @@ def seller_customer_country_revenue(spark, data_dir):
     )
 
 
+def store_weekday_sales(spark, data_dir):
+    return A.store_weekday_sales(_fact(spark, data_dir), _dim(spark, data_dir, "store"), _dim(spark, data_dir, "date"))
+
+
+def monthly_seasonality(spark, data_dir):
+    return A.monthly_seasonality(_time_base(spark, data_dir))
+
+
 def missing_sale_months(spark, data_dir):
     return A.missing_sale_months(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
@@ -435,7 +449,14 @@ def mart_revenue_reconciliation(spark, data_dir):
 def load_staging_csv(spark, data_dir):
     store = _store(spark, "staging")
     P.load_staging_job(spark, read_table(spark, data_dir, "mock_files"), store)
-    return store.read("staging")
+    return store.read_appended("staging")
+
+
+def append_landed_files(spark, data_dir):
+    """The staging table with the landed files added; only their rows are written."""
+    store = _store(spark, "staging")
+    P.load_staging_job(spark, read_table(spark, data_dir, "mock_files"), store)
+    return staging(spark, data_dir).unionByName(store.read_appended("staging").drop("source_file"))
 
 
 def staging_load_history(spark, data_dir):

@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
@@ -35,13 +35,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-
-
 def work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/martwright-work/{purpose}-{uuid.uuid4().hex}"

@@ -37,9 +37,13 @@ _LINES_SCHEMA = T.StructType(
 
 
 def _split_file(name: str, content: str) -> list[tuple]:
-    """Data records of one file (header skipped); an unquoted empty field is None."""
-    if content.startswith("﻿"):
-        content = content[1:]
+    """Data records of one file (header skipped); an unquoted empty field is None.
+
+    Fields may be of any length.  A carriage return before a line feed ends a
+    line together with it and is part of no value, quoted or not.
+    """
+    csv.field_size_limit(sys.maxsize)
+    content = content.removeprefix("﻿").replace("\r\n", "\n")
     reader = csv.reader(io.StringIO(content, newline=""), quoting=csv.QUOTE_NOTNULL, strict=True)
     rows: list[tuple] = []
     try:

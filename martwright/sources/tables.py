@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.schemas import STAR_TABLES
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``base_dir``."""
@@ -71,15 +73,29 @@ class TableStore:
     def commit(self, run_id: str) -> None:
         touch(self.spark, f"{self.root}/_commits/{run_id}")
 
+    def committed_runs(self) -> list[str]:
+        """All committed runs, oldest first."""
+        return [n for n in list_names(self.spark, f"{self.root}/_commits") if not n.startswith(".")]
+
     def current_run(self) -> str | None:
-        commits = [n for n in list_names(self.spark, f"{self.root}/_commits") if not n.startswith(".")]
+        commits = self.committed_runs()
         return commits[-1] if commits else None
 
+    def run_tables(self, run_id: str) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.root}/_runs/{run_id}") if not n.startswith(("_", "."))]
+
     def tables(self) -> list[str]:
         run = self.current_run()
         if run is None:
             return []
-        return [n for n in list_names(self.spark, f"{self.root}/_runs/{run}") if not n.startswith(("_", "."))]
+        return self.run_tables(run)
+
+    def read_appended(self, table: str) -> DataFrame:
+        """``table`` as the rows of all committed runs together."""
+        paths = [self.run_path(run, table) for run in self.committed_runs() if table in self.run_tables(run)]
+        if not paths:
+            raise FileNotFoundError(f"no committed {table} in {self.root}")
+        return self.spark.read.parquet(*paths)
 
     def read(self, table: str) -> DataFrame:
         run = self.current_run()
@@ -89,3 +105,25 @@ class TableStore:
 
     def has(self, table: str) -> bool:
         return table in self.tables()
+
+
+# Fact rows that a run adds to those of the runs before it.
+FACT_BATCH = "fact_batch"
+
+
+def read_star(store: TableStore) -> dict[str, DataFrame]:
+    """The star's tables as of one moment, also while runs are being committed.
+
+    The committed runs are listed once.  Each table comes from the newest run
+    that holds it, and the fact also has the batches appended since its run.
+    """
+    held = {run: set(store.run_tables(run)) for run in store.committed_runs()}
+    newest = {table: run for run, tables in held.items() for table in tables}
+    missing = [name for name in STAR_TABLES if name not in newest]
+    if missing:
+        raise FileNotFoundError(f"no committed {', '.join(missing)} in {store.root}")
+    star = {name: store.spark.read.parquet(store.run_path(newest[name], name)) for name in STAR_TABLES}
+    later = [run for run, tables in held.items() if run >= newest["fact_sales"] and FACT_BATCH in tables]
+    for run in later:
+        star["fact_sales"] = star["fact_sales"].unionByName(store.spark.read.parquet(store.run_path(run, FACT_BATCH)))
+    return star

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_sale_date
 from martwright.operators.joins import sized_side
-from martwright.operators.ranking import with_sequence
+from martwright.operators.ranking import with_row_numbers
 from martwright.plans.star import fact_columns
 from martwright.schemas import FACT_COLUMNS
 from martwright.streaming.epochs import EpochLog
@@ -77,13 +77,8 @@ def _load_batch(
         tagged = log.write(
             "_tagged", epoch, resolve_or_quarantine(batch, dim_store, dim_supplier, dim_date, dim_rows)
         )
-        resolved = tagged.filter(F.col("reason").isNull()).withColumn(
-            "__pos", F.monotonically_increasing_id()
-        )
-        numbered = with_sequence(resolved, [F.col("__pos").asc()], "__seq", start=0)
-        fact = fact_columns(
-            numbered, F.lit(epoch).cast("bigint") * F.lit(EPOCH_ID_SHIFT) + F.col("__seq").cast("bigint")
-        )
+        numbered = with_row_numbers(tagged.filter(F.col("reason").isNull()), "__seq")
+        fact = fact_columns(numbered, F.lit(epoch).cast("bigint") * F.lit(EPOCH_ID_SHIFT) + F.col("__seq"))
         log.write("fact", epoch, fact.select(*FACT_COLUMNS))
         log.write("quarantine", epoch, tagged.filter(F.col("reason").isNotNull()).drop("sale_day", "store_id", "supplier_id", "date_id"))
         log.commit(epoch)

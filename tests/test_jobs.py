@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.plans import incremental as I
 from martwright.plans import pipeline as P
-from martwright.sources.tables import TableStore
+from martwright.plans import quality as Q
+from martwright.schemas import STAGING_NAMES, STAR_TABLES
+from martwright.sources.tables import TableStore, read_star
 from tests.builders import money, staging_rows
 
 
@@ -62,7 +64,7 @@ def test_stopped_star_run_leaves_previous_tables(spark, scratch, monkeypatch):
 def test_append_batch_keeps_ids_and_skips_a_replay(spark, scratch):
     store = TableStore(spark, scratch + "/star")
     P.star_job(spark, _staging(spark), store)
-    star = P.read_star(store)
+    star = read_star(store)
     batch = staging_rows(
         spark,
         [
@@ -85,6 +87,44 @@ def test_append_batch_keeps_ids_and_skips_a_replay(spark, scratch):
     assert I.append_star_batch(spark, batch, star, target).count() == 0
 
 
+def test_two_batches_and_a_replay_leave_a_sound_star(spark, scratch):
+    store = TableStore(spark, scratch + "/star")
+    P.star_job(spark, _staging(spark), store)
+    sale = {"store_name": "s1", "supplier_name": "p1", "sale_date": "1/2/2021", "sale_total_price": money(4)}
+    # Equal but for the column that holds the 7.
+    first = staging_rows(spark, [sale | {"sale_customer_id": 7}])
+    second = staging_rows(spark, [sale | {"sale_seller_id": 7}])
+    assert I.append_star_batch(spark, first, {}, store).count() == 1
+    assert I.append_star_batch(spark, second, {}, store).count() == 1
+    assert I.append_star_batch(spark, first, {}, store).count() == 0
+    star = read_star(store)
+    fact = star["fact_sales"].collect()
+    assert len(fact) == 4 and len({r.id for r in fact}) == 4
+    assert Q.primary_key_violations(star).filter("id is not null").count() == 0
+
+
+def test_a_star_is_read_from_one_moment(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch + "/star")
+    P.star_job(spark, _staging(spark), store)
+    listed = TableStore.run_tables
+
+    def committing(self, run):
+        monkeypatch.setattr(TableStore, "run_tables", listed)
+        P.star_job(spark, _staging(spark).limit(1), store)
+        return listed(self, run)
+
+    monkeypatch.setattr(TableStore, "run_tables", committing)
+    star = read_star(store)
+    assert set(star) == set(STAR_TABLES) and star["fact_sales"].count() == 2 and star["dim_customer"].count() == 2
+
+
+def test_deduplicated_staging_keeps_its_report(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = _staging(spark).select(*STAGING_NAMES)
+    P.dedup_staging_job(spark, rows.unionByName(rows), store)
+    assert store.read("row_counts").collect() == [(6, 3)]
+
+
 def test_upsert_replaces_batch_customers_only(spark):
     stored = spark.createDataFrame(
         [(1, "Old", "One", 30, "o@x", "X", "1"), (2, "Keep", "Two", 40, "k@x", "Y", "2"), (None, "Null", "Id", None, None, None, None)],

@@ -127,3 +127,24 @@ def test_load_history_agrees_with_the_loader(spark, sf001):
     assert sorted(r.file_name for r in history) == sorted(r.file_name for r in files.select("file_name").collect())
     assert {r.file_name for r in history if r.status == "rejected"} == {r.file_name for r in rejected.collect()}
     assert sum(r.rows_loaded for r in history) == accepted.count()
+
+
+def test_long_fields_line_ends_and_a_second_load(spark, scratch):
+    from martwright.plans.pipeline import load_staging_job
+    from martwright.schemas import STAGING_NAMES
+    from martwright.sources.tables import TableStore
+
+    at = STAGING_NAMES.index("product_description")
+
+    def file(description: str) -> str:
+        fields = ["1", *[""] * (len(STAGING_NAMES) - 1)]
+        fields[at] = f'"{description}"'
+        return ",".join(STAGING_NAMES) + "\r\n" + ",".join(fields) + "\r\n"
+
+    store = TableStore(spark, scratch)
+    load_staging_job(spark, _files(spark, [("a.csv", file("x" * 140_000))]), store)
+    counts = load_staging_job(spark, _files(spark, [("b.csv", file("one\r\ntwo"))]), store)
+    assert counts.collect() == [("staging", 2)]
+    got = {r.source_file: r.product_description for r in store.read_appended("staging").collect()}
+    assert got == {"a.csv": "x" * 140_000, "b.csv": "one\ntwo"}
+    assert {r.table_name: r.row_count for r in store.read("row_counts").collect()} == {"staging_before": 1, "staging": 2}

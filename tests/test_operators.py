@@ -142,3 +142,19 @@ def test_sized_side_bounds(spark):
     finally:
         spark.conf.unset("spark.martwright.broadcastMaxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_long_chain_in_any_order_needs_few_rounds(spark, monkeypatch):
+    import random
+
+    from martwright.operators import components as C
+
+    rounds = []
+    written = C.materialize_measured
+    monkeypatch.setattr(C, "materialize_measured", lambda *a, **b: rounds.append(1) or written(*a, **b))
+    ids = list(range(400))
+    random.Random(3).shuffle(ids)
+    pairs = [(ids[k + side], k) for k in range(399) for side in (0, 1)]
+    got = C.components(spark.createDataFrame(pairs, "n long, a long"), "n", "a").collect()
+    assert {r.component for r in got} == {0} and len(got) == 400
+    assert len(rounds) <= 12
