@@ -66,6 +66,10 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
+        # A few hundred texts at a time bound the chunks held at once.
+        return [ids for k in range(0, len(texts), 500) for ids in self._encode(texts[k : k + 500])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [self._cut(text) for text in texts]
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()

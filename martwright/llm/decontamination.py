@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.shingles import NO_LETTER_OR_DIGIT, window_hashes, word_hashes
+from martwright.operators.joins import sized_side
+from martwright.runtime import materialize
 
 WIDTH = 3
 #: Of so many consecutive n-grams the rarest is a seed.
@@ -73,8 +75,11 @@ class _Index:
         found = self.gram[np.minimum(entry, len(self.gram) - 1)] == grams[at]
         return at[found], entry[found]
 
-    def keep_rarest(self, held: dict[int, int]) -> None:
-        """Keep the rarest of every ``STRETCH`` consecutive n-grams; ``held``: texts by index entry."""
+    def keep_rarest(self, held: dict[int, int]) -> list[int]:
+        """Keep the rarest of every ``STRETCH`` consecutive n-grams.
+
+        ``held`` has the number of texts by index entry; returns the entries kept.
+        """
         first = np.searchsorted(self.gram, self.gram)
         count = np.array([held.get(entry, 0) for entry in first.tolist()], dtype=np.int64)
         order = np.lexsort((self.word, self.item))
@@ -85,6 +90,7 @@ class _Index:
                 part = order[k : min(k + STRETCH, b)]
                 kept[part[np.argmin(count[part])]] = True
         self._sort(np.flatnonzero(kept))
+        return np.unique(first[kept]).tolist()
 
 
 def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, int]]:
@@ -115,17 +121,20 @@ def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, in
 
 
 def _find_block(texts: DataFrame, ids: list[int], index: _Index) -> DataFrame:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(index.gram) + 1, dtype=np.int64)
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(index.hits(_words(text))[1])] += 1
-        entries = np.flatnonzero(total)
-        yield pd.DataFrame({"entry": entries, "n": total[entries]})
+            found = [(doc, np.unique(index.hits(_words(text))[1])) for doc, text in zip(batch["id"], batch["text"])]
+            yield pd.DataFrame([row for row in found if len(row[1])], columns=["id", "entries"])
 
+    spark = texts.sparkSession
+    hits = materialize(texts.mapInPandas(look_up, "id long, entries array<long>"))
+    entries = hits.select("id", F.explode("entries").alias("entry"))
     # One row for each n-gram of the block at most.
-    held = texts.select("text").mapInPandas(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-    index.keep_rarest({r["entry"]: r["n"] for r in held.collect()})
+    held = {r["entry"]: r["n"] for r in entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The tasks above ship the index as it is here, so it is pruned only now.
+    seeds = spark.createDataFrame(pd.DataFrame({"entry": index.keep_rarest(held)}), "entry long")
+    # Only texts that hold a seed are read again.
+    asked = entries.join(F.broadcast(seeds), "entry").select("id").distinct()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,7 +145,8 @@ def _find_block(texts: DataFrame, ids: list[int], index: _Index) -> DataFrame:
             ]
             yield pd.DataFrame(rows, columns=["id", "item_id", "score", "first_word", "last_word"])
 
-    return texts.mapInPandas(search, "id long, item_id long, score double, first_word long, last_word long")
+    chosen = texts.join(sized_side(asked, materialize_first=True), "id", "left_semi")
+    return chosen.mapInPandas(search, "id long, item_id long, score double, first_word long, last_word long")
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, rows in batch.groupby("lang"):
+            # A few hundred texts at a time bound the n-grams held at once.
+            for (lang, _), rows in batch.groupby(["lang", np.arange(len(batch)) // 500]):
                 found = [_grams(text) for text in rows["text"]]
                 grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([c for _, c in found]), len(grams))

@@ -45,17 +45,13 @@ BRIDGES = 4
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(text, WIDTH) for text in batch["text"]]
-        yield pd.DataFrame(
-            {
-                "id": batch["id"],
-                "size": [len(s) for s in sets],
-                # Two sums over the set identify it.
-                "sum": [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-                "mixed": [int(mix(s ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-                "grams": [s[:SKETCH].view(np.int64) for s in sets],
-            }
-        )
+        rows = []
+        for key, text in zip(batch["id"], batch["text"]):
+            grams = shingle_set(text, WIDTH)
+            # Two sums over the set identify it.
+            sums = [grams.sum(dtype=np.uint64), mix(grams ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)]
+            rows.append((key, len(grams), *[int(s.astype(np.int64)) for s in sums], grams[:SKETCH].astype(np.int64)))
+        yield pd.DataFrame(rows, columns=["id", "size", "sum", "mixed", "grams"])
 
 
 def _needed() -> F.Column:
