@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 #: One blank in so many is no cut.
 JOINED = 16
 #: Chunks that a task keeps.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 200_000
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x0A]] = True
 

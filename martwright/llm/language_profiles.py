@@ -111,6 +111,8 @@ def identify_languages(docs: DataFrame, learnable: Column) -> DataFrame:
         answer = predictor(profiles)
         return pd.DataFrame([answer(text) for text in texts], columns=["lang", "score"])
 
+    # Spark would otherwise predict once more for every filter on the result.
+    predict = predict.asNondeterministic()
     return (
         docs.withColumn("lang_pred", predict("text"))
         .withColumn("score", F.col("lang_pred.score"))
