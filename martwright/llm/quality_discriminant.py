@@ -82,12 +82,17 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(bad - good, -500, 500)))
 
 
-def fit(labelled: DataFrame) -> Discriminant:
-    """Fit on rows (text, quality); rows whose quality is neither 0 nor 1 are left out."""
-    rows = labelled.select("text", "quality").filter(F.col("quality").isin(0, 1))
-    total = rows.count()
+def fit(docs: DataFrame, labels: DataFrame) -> Discriminant:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
+
+    Labels are sampled before they meet the texts.  At most about ``FIT_ROWS``
+    are then broadcast, so no text is shuffled.
+    """
+    known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1))
+    total = known.count()
     if total > FIT_ROWS:
-        rows = rows.sample(FIT_ROWS / total, seed=1)
+        known = known.sample(FIT_ROWS / total, seed=1)
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     found = rows.select(_measure("text").alias("x"), F.col("quality").cast("int").alias("y")).toPandas()
     return Discriminant(np.array(found["x"].tolist(), dtype=float).reshape(len(found), -1), found["y"].to_numpy())
 
@@ -112,7 +117,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit(docs.join(labels.filter(~held_out), "doc_id"))
+    model = fit(docs, labels.filter(~held_out))
     return (
         docs.withColumn("score", score_texts(docs, model))
         .select("doc_id", held_out.alias("held_out"), "score")

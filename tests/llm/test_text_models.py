@@ -44,8 +44,8 @@ def test_quality_of_held_out_labels(spark, tables):
 
 
 def test_quality_without_labels_of_both_kinds_is_even(spark):
-    docs = spark.createDataFrame([("good text", 1), (None, 1), ("", None)], "text string, quality int")
-    model = quality_discriminant.fit(docs)
+    docs = spark.createDataFrame([(1, "good text", 1), (2, None, 1), (3, "", None)], "doc_id long, text string, quality int")
+    model = quality_discriminant.fit(docs, docs)
     assert [r[0] for r in docs.select(quality_discriminant.score_texts(docs, model)).collect()] == [0.5] * 3
 
 
