@@ -69,25 +69,32 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.max(F.struct("size", "parent"))["parent"].alias("parent"))
     )
-    # Each round doubles the way that every message has followed towards its first.
-    ids = source.select("id").filter("id is not null").distinct()
-    links = ids.join(answers, "id", "left").select(
-        "id", "parent", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("int").alias("depth")
-    )
-    links = materialize(links)
+    # Each round doubles the way that a reply has followed towards its first message.
+    # Replies that have reached it take no part in later rounds, except to be looked up.
+    columns = ["id", "parent", "top", "depth", "ended"]
+    start = answers.withColumns({"top": F.col("parent"), "depth": F.lit(1), "ended": F.lit(False)})
+    moving = materialize(start.select(columns))
+    links = moving.limit(0)
     while True:
-        above = links.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = links.join(above, "top").select(
-            "id", "parent", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more"
+        above = links.union(moving).select(
+            F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "ended"
+        )
+        joined = moving.drop("ended").join(above, "top", "left").select(
+            "id",
+            "parent",
+            F.coalesce("next", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("ended", F.lit(True)).alias("ended"),  # what answers nothing is a first message
         )
-        followed, seen = materialize_measured(joined, moved=F.count_if(F.col("more") > 0))
-        links = followed.drop("more")
-        if not seen["moved"]:
+        followed, seen = materialize_measured(joined, left=F.count_if(~F.col("ended")))
+        links = links.union(followed.filter("ended"))
+        if not seen["left"]:
             break
+        moving = followed.filter("not ended")
     return source.join(links, "id", "left").select(
         F.col("id").alias("message_id"),
         F.col("parent").alias("parent_id"),
-        F.col("top").alias("conversation_id"),
+        F.coalesce("top", "id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         own_text(F.col("text")).alias("text"),
     )

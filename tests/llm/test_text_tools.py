@@ -109,3 +109,14 @@ def test_quotations_give_conversations(spark):
     got = {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in found}
     assert got == {1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (1, 1, 1), 5: (None, 5, 0), 6: (None, 6, 0), 7: (None, 7, 0)}
     assert {r.message_id: r.text for r in found}[3] == "See you then."
+
+
+def test_a_long_exchange_is_one_conversation(spark):
+    # Messages made up for the test: each answers the one before it, except the first of each exchange.
+    rows = [(1, "word 1")] + [(i, f"> word {i - 1}\nword {i}") for i in range(2, 38)]
+    rows += [(100, "other 100"), (101, "> other 100\nother 101"), (102, "> other 101\nother 102")]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    found = quoted_replies.link_quotations(messages).collect()
+    want = {i: (1, i - 1) for i in range(1, 38)} | {100 + i: (100, i) for i in range(3)}
+    assert {r.message_id: (r.conversation_id, r.depth) for r in found} == want and len(found) == len(want)
+    assert quoted_replies.link_quotations(messages.limit(0)).collect() == []
