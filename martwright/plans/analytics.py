@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from martwright.functions.text import normalise_email
 from martwright.operators.components import components
 from martwright.operators.joins import attach_group_total, sized_side
-from martwright.runtime import materialize
+from martwright.operators.ranking import with_rank
+from martwright.runtime import materialize, materialize_measured
 
 
 def rating_sales_correlation(product_quality: DataFrame) -> DataFrame:
@@ -217,6 +218,53 @@ def customer_purchase_cohorts(fact: DataFrame, dim_date: DataFrame) -> DataFrame
     ).orderBy("cohort_year", "cohort_month", "months_since_first")
 
 
+def customer_segments(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Buying customers scored from 1 to 5 by recency, frequency and money spent.
+
+    A score is five times the share of customers that do equally well or
+    worse, rounded up; equal values share a score and NULL is worst.
+    ``recency_days`` counts from the customer's latest sale day to the latest
+    of all, NULL if none of its sales has a known day.  Only sales of
+    customers in ``dim_customer`` count.
+    """
+    days = sized_side(dim_date.groupBy(F.col("id").alias("__did")).agg(F.max("date").alias("__day")))
+    per_day = (
+        fact.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "date_id")
+        .agg(F.sum("total_price").alias("__sum"), F.count(F.lit(1)).alias("__n"))
+    )
+    per_customer = (
+        per_day.join(days, per_day["date_id"] == days["__did"], "left")
+        .groupBy("customer_id")
+        .agg(
+            F.max("__day").alias("__last"),
+            F.sum("__n").cast("bigint").alias("purchase_count"),
+            F.sum("__sum").cast("decimal(20,2)").alias("total_spent"),
+        )
+    )
+    known = dim_customer.select(F.col("id").alias("customer_id"))
+    base, seen = materialize_measured(
+        per_customer.join(known, "customer_id", "left_semi"), rows=F.count(F.lit(1)), latest=F.max("__last")
+    )
+    rows = seen["rows"]
+    scored = base.withColumn("recency_days", F.date_diff(F.lit(seen["latest"]).cast("date"), "__last"))
+    source = scored
+    for measure, score, descending in (
+        ("recency_days", "recency_score", False),
+        ("purchase_count", "frequency_score", True),
+        ("total_spent", "monetary_score", True),
+    ):
+        scored = with_rank(scored, measure, "__rank", descending, nulls_last=True, rows=rows, source=source)
+        share = F.expr(f"cast((5 * ({rows}L - __rank + 1) + {rows}L - 1) div {max(rows, 1)}L as int)")
+        scored = scored.withColumn(score, share).drop("__rank")
+    return scored.select(
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        "recency_days", "purchase_count", "total_spent",
+        "recency_score", "frequency_score", "monetary_score",
+        F.concat("recency_score", "frequency_score", "monetary_score").alias("segment"),
+    )
+
+
 def seller_customer_country_revenue(
     fact: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
@@ -282,10 +330,10 @@ def missing_sale_months(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def approx_buyers_by_country(fact: DataFrame, dim_customer: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buying customers per country.
 
-    Sketches are merged partially on the map side, so the shuffle carries one
-    small sketch per country and partition, not customer ids.
+    The fact is first reduced to its distinct customers, so a customer with a
+    large share of the sales is one row in the join.
     """
-    buyers = fact.select("customer_id").filter(F.col("customer_id").isNotNull())
+    buyers = fact.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     customers = sized_side(dim_customer.select(F.col("id").alias("__cid"), "country"))
     joined = buyers.join(customers, buyers["customer_id"] == customers["__cid"])
     return joined.groupBy("country").agg(
@@ -301,18 +349,17 @@ def approx_check_quantiles_by_store(
     ``percentile_approx`` keeps mergeable quantile summaries (rank error at
     most n / accuracy) and returns values present in the data.
     """
-    stores = sized_side(dim_store.select(F.col("id").alias("__sid"), "store_name"))
-    priced = fact.select("store_id", "total_price").filter(F.col("total_price").isNotNull())
-    joined = priced.join(stores, priced["store_id"] == stores["__sid"])
-    q = F.percentile_approx("total_price", [0.5, 0.9], accuracy)
-    return (
-        joined.groupBy(F.col("__sid").cast("int").alias("store_id"), "store_name")
-        .agg(q.alias("__q"))
-        .select(
-            "store_id", "store_name",
-            F.col("__q")[0].cast("decimal(10,2)").alias("p50"),
-            F.col("__q")[1].cast("decimal(10,2)").alias("p90"),
-        )
+    stores = sized_side(dim_store.select(F.col("id").alias("__sid"), "store_name").distinct())
+    # Summaries are made before the join, which then meets one row per store.
+    per_store = (
+        fact.filter(F.col("total_price").isNotNull())
+        .groupBy("store_id")
+        .agg(F.percentile_approx("total_price", [0.5, 0.9], accuracy).alias("__q"))
+    )
+    return per_store.join(stores, per_store["store_id"] == stores["__sid"]).select(
+        F.col("__sid").cast("int").alias("store_id"), "store_name",
+        F.col("__q")[0].cast("decimal(10,2)").alias("p50"),
+        F.col("__q")[1].cast("decimal(10,2)").alias("p90"),
     )
 
 

@@ -305,6 +305,12 @@ def customer_purchase_cohorts(spark, data_dir):
     return A.customer_purchase_cohorts(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
 
+def customer_segments(spark, data_dir):
+    return A.customer_segments(
+        _fact(spark, data_dir), _dim(spark, data_dir, "customer"), _dim(spark, data_dir, "date")
+    )
+
+
 def seller_customer_country_revenue(spark, data_dir):
     return A.seller_customer_country_revenue(
         _fact(spark, data_dir), _dim(spark, data_dir, "seller"), _dim(spark, data_dir, "customer")
