@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.plans import analytics as A
+from martwright.plans import customer_merge as CM
 from martwright.plans import incremental as I
 from martwright.plans import marts as M
 from martwright.plans import pipeline as P
@@ -482,6 +483,15 @@ def upsert_dim_customer(spark, data_dir):
     )
 
 
+def merge_duplicate_customers(spark, data_dir):
+    return CM.merge_duplicate_customers(
+        _dim(spark, data_dir, "customer"),
+        _fact(spark, data_dir),
+        A.customer_email_entities(staging(spark, data_dir)),
+        _store(spark, "merged-customers"),
+    )
+
+
 def _stream_paths(spark, purpose):
     root = work_path(spark, purpose)
     return f"{root}/table", f"{root}/_checkpoint"
