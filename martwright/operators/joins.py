@@ -1,31 +1,52 @@
-"""Joins whose broadcast side is bounded by a measured row count."""
+"""Joins whose broadcast side is bounded by its measured rows and bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martwright.runtime import broadcast_max_rows, materialize_counted
+from martwright.runtime import broadcast_max_bytes, broadcast_max_rows, materialize_measured
+
+# Types whose values may be of any length.
+_OPEN_ENDED = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_FIXED_WIDTH = 16
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    """Aggregate: bytes of all values, with nested ones measured by their text form."""
+    size = F.lit(_FIXED_WIDTH * len(df.columns)).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, _OPEN_ENDED):
+            size = size + F.coalesce(F.octet_length(df[field.name].cast("string")), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0))
 
 
 def sized_side(df: DataFrame, rows: int | None = None, materialize_first: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only when its measured row count is within the bound.
+    """Mark ``df`` for broadcast only when its measured rows and bytes are within the bounds.
 
-    ``rows`` is a row count already known to the caller.  With
-    ``materialize_first`` the frame is written out first and its rows are
-    counted during that write.  Without a measured count no hint is added:
-    Spark then broadcasts the side only if its own size estimate is under
+    ``rows`` is a row count already known to the caller; if it is within the
+    bound and ``df`` holds texts or nested values, their bytes are summed up
+    first, so ``df`` should be a written table then.  With
+    ``materialize_first`` the frame is written out and measured during that
+    write.  Without a measured count no hint is added: Spark then broadcasts
+    the side only if its own size estimate is under
     ``spark.sql.autoBroadcastJoinThreshold``, and AQE switches a shuffle join
     to a broadcast only once the shuffled side proves small at runtime.  Above
-    the bound the frame is returned unchanged: Spark plans a shuffle join,
+    a bound the frame is returned unchanged: Spark plans a shuffle join,
     whose skewed partitions AQE splits.
     """
     spark = df.sparkSession
+    size = None
     if materialize_first:
-        df, rows = materialize_counted(df)
-    if rows is not None and rows <= broadcast_max_rows(spark):
-        return F.broadcast(df)
-    return df
+        df, seen = materialize_measured(df, rows=F.count(F.lit(1)), size=_total_bytes(df))
+        rows, size = seen["rows"], seen["size"]
+    if rows is None or rows > broadcast_max_rows(spark):
+        return df
+    if size is None:
+        open_ended = any(isinstance(field.dataType, _OPEN_ENDED) for field in df.schema)
+        size = df.agg(_total_bytes(df)).first()[0] if open_ended else rows * _FIXED_WIDTH * len(df.columns)
+    return F.broadcast(df) if size <= broadcast_max_bytes(spark) else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:

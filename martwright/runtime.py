@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Largest row count of a side that may be broadcast in a join.
 BROADCAST_MAX_ROWS_KEY = "spark.martwright.broadcastMaxRows"
 BROADCAST_MAX_ROWS_DEFAULT = 2_000_000
+# Largest measured size in bytes of such a side, uncompressed.
+BROADCAST_MAX_BYTES_KEY = "spark.martwright.broadcastMaxBytes"
+BROADCAST_MAX_BYTES_DEFAULT = 256 * 1024 * 1024
 # Largest measured row count that one task may order on its own (a window
 # without partitioning); above it ranks and sequences are range-partitioned.
 SINGLE_TASK_MAX_ROWS_KEY = "spark.martwright.singleTaskMaxRows"
@@ -68,16 +71,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = spark.conf.get(BROADCAST_MAX_ROWS_KEY, None)
-    return int(value) if value else BROADCAST_MAX_ROWS_DEFAULT
-
-
 def _conf_int(spark: SparkSession, key: str, default: int) -> int:
     value = spark.conf.get(key, None)
     return int(value) if value else default
 
 
+def broadcast_max_rows(spark: SparkSession) -> int:
+    return _conf_int(spark, BROADCAST_MAX_ROWS_KEY, BROADCAST_MAX_ROWS_DEFAULT)
+
+
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return _conf_int(spark, BROADCAST_MAX_BYTES_KEY, BROADCAST_MAX_BYTES_DEFAULT)
+
+
 def single_task_max_rows(spark: SparkSession) -> int:
     return _conf_int(spark, SINGLE_TASK_MAX_ROWS_KEY, SINGLE_TASK_MAX_ROWS_DEFAULT)
 

@@ -144,6 +144,22 @@ def test_sized_side_bounds(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_sized_side_bounds_bytes(spark):
+    """Few rows with long texts are not broadcast, whether written first or counted before."""
+    wide = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.array("id").alias("ids"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for bound, fits in (("5000", False), ("20000", True)):
+            spark.conf.set("spark.martwright.broadcastMaxBytes", bound)
+            for side in (sized_side(wide, rows=10), sized_side(wide, materialize_first=True)):
+                assert ("BroadcastHashJoin" in _join_plan(side)) == fits
+            assert "BroadcastHashJoin" in _join_plan(sized_side(wide.select("id"), rows=10))
+    finally:
+        spark.conf.unset("spark.martwright.broadcastMaxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+
 def test_long_chain_in_any_order_needs_few_rounds(spark, monkeypatch):
     import random
 
