@@ -23,8 +23,8 @@ LEAST_ROWS = 50
 STEPS = 3
 #: For four normal variables: the covariance of all rows over that of the half nearest to the centre.
 SPREAD = 2.11
-#: The squared distance that 1 in 10 million of four normal variables exceeds.
-LIMIT = 38.2
+#: The squared distance that 1 in 10 000 of four normal variables exceeds.
+LIMIT = 23.5
 #: Standard deviation added to each statistic, so that one which hardly varies in a group rejects nothing by itself.
 FLOOR = {"length": 0.08, "symbols": 0.12, "lines": 0.12, "repeats": 0.1}
 NAMES = list(FLOOR)

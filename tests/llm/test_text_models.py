@@ -83,3 +83,16 @@ def test_outliers_are_dropped_and_their_like_kept(spark):
     kept = {r.doc_id: r.kept for r in outliers.judge_texts(docs).collect()}
     assert kept == {k: k % 10 != 0 if k < 300 else False for k, *_ in rows}
     assert outliers.judge_texts(docs.limit(0)).collect() == []
+
+
+def test_menu_lines_and_repeated_words_are_dropped(spark):
+    draw = random.Random(6)
+    texts = [["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(100)] for _ in range(300)]
+    for words in texts[::30]:
+        words[1::3] = "|" * 33
+    for words in texts[1::30]:
+        words[50:64] = words[:14]
+    docs = spark.createDataFrame([(k, " ".join(words), "en", "s") for k, words in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = outliers.judge_texts(docs).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {k for k in range(300) if k % 30 < 2}
