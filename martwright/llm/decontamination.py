@@ -1,10 +1,10 @@
-"""Benchmark passages in training texts, found by rare n-grams and alignment.
+"""Benchmark passages in training texts, found by shared n-grams and alignment.
 
-Three-word n-grams of the benchmark items are counted in the whole corpus.  Of
-every few consecutive n-grams of an item the rarest is a seed, so an item keeps
-seeds along its whole length however often it was copied.  Where a text holds a
-seed, the words around it are aligned with the item (Smith-Waterman on words),
-which also scores edited copies.  Case and punctuation do not count.
+Every three-word n-gram of a benchmark item is a seed, so a copy is found as long
+as three of its words in a row are unchanged.  Where a text holds a seed, the
+words around it are aligned with the item (Smith-Waterman on words), which also
+scores edited copies.  Places that share too few words with the item to reach the
+least score are passed over first.  Case and punctuation do not count.
 """
 
 from __future__ import annotations
@@ -18,12 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.shingles import NO_LETTER_OR_DIGIT, window_hashes, word_hashes
-from martwright.operators.joins import sized_side
-from martwright.runtime import materialize
 
 WIDTH = 3
-#: Of so many consecutive n-grams the rarest is a seed.
-STRETCH = 3
 #: Alignment: a match counts 1, a changed, missing or added word costs this much.
 PENALTY = 0.5
 #: Least alignment score as a share of the item's words.
@@ -59,9 +55,7 @@ class _Index:
         self.gram = np.concatenate([np.empty(0, dtype=np.uint64), *grams])
         self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         self.word = np.concatenate([np.empty(0, dtype=np.int64), *[np.arange(len(g)) for g in grams]])
-        self._sort(np.argsort(self.gram, kind="stable"))
-
-    def _sort(self, order: np.ndarray) -> None:
+        order = np.argsort(self.gram, kind="stable")
         self.gram, self.item, self.word = self.gram[order], self.item[order], self.word[order]
         # A small table tells most other n-grams apart without a search.
         self.maybe = np.zeros(1 << 20, dtype=bool)
@@ -75,23 +69,6 @@ class _Index:
         found = self.gram[np.minimum(entry, len(self.gram) - 1)] == grams[at]
         return at[found], entry[found]
 
-    def keep_rarest(self, held: dict[int, int]) -> list[int]:
-        """Keep the rarest of every ``STRETCH`` consecutive n-grams.
-
-        ``held`` has the number of texts by index entry; returns the entries kept.
-        """
-        first = np.searchsorted(self.gram, self.gram)
-        count = np.array([held.get(entry, 0) for entry in first.tolist()], dtype=np.int64)
-        order = np.lexsort((self.word, self.item))
-        kept = np.zeros(len(order), dtype=bool)
-        ends = np.flatnonzero(np.diff(self.item[order], append=-1)) + 1
-        for a, b in zip([0, *ends.tolist()], ends.tolist()):
-            for k in range(a, max(a, b - STRETCH) + 1):
-                part = order[k : min(k + STRETCH, b)]
-                kept[part[np.argmin(count[part])]] = True
-        self._sort(np.flatnonzero(kept))
-        return np.unique(first[kept]).tolist()
-
 
 def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, int]]:
     """By item: score, first and last word (exclusive) of its best copy in a text."""
@@ -106,7 +83,7 @@ def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, in
             end = min(len(words), place - int(index.word[k]) + size + size // 2)
             own = zones.setdefault(item, [])
             if own and start <= own[-1][1]:
-                own[-1][1] = max(own[-1][1], end)
+                own[-1] = [min(own[-1][0], start), max(own[-1][1], end)]
             else:
                 own.append([start, end])
             k += 1
@@ -114,6 +91,9 @@ def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, in
     for item, places in zones.items():
         size = len(index.items[item])
         for start, end in places:
+            # No alignment scores more than the words that both sides hold.
+            if np.isin(index.items[item], words[start:end]).sum() < LEAST * size:
+                continue
             score, last = align(index.items[item], words[start:end])
             if score >= LEAST * size and score / size > found.get(item, (0.0,))[0]:
                 found[item] = (score / size, max(0, start + last - size), start + last)
@@ -121,21 +101,6 @@ def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, in
 
 
 def _find_block(texts: DataFrame, ids: list[int], index: _Index) -> DataFrame:
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(doc, np.unique(index.hits(_words(text))[1])) for doc, text in zip(batch["id"], batch["text"])]
-            yield pd.DataFrame([row for row in found if len(row[1])], columns=["id", "entries"])
-
-    spark = texts.sparkSession
-    hits = materialize(texts.mapInPandas(look_up, "id long, entries array<long>"))
-    entries = hits.select("id", F.explode("entries").alias("entry"))
-    # One row for each n-gram of the block at most.
-    held = {r["entry"]: r["n"] for r in entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # The tasks above ship the index as it is here, so it is pruned only now.
-    seeds = spark.createDataFrame(pd.DataFrame({"entry": index.keep_rarest(held)}), "entry long")
-    # Only texts that hold a seed are read again.
-    asked = entries.join(F.broadcast(seeds), "entry").select("id").distinct()
-
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
@@ -145,8 +110,7 @@ def _find_block(texts: DataFrame, ids: list[int], index: _Index) -> DataFrame:
             ]
             yield pd.DataFrame(rows, columns=["id", "item_id", "score", "first_word", "last_word"])
 
-    chosen = texts.join(sized_side(asked, materialize_first=True), "id", "left_semi")
-    return chosen.mapInPandas(search, "id long, item_id long, score double, first_word long, last_word long")
+    return texts.mapInPandas(search, "id long, item_id long, score double, first_word long, last_word long")
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

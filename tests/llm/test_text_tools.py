@@ -66,6 +66,17 @@ def test_edited_benchmark_copies_are_found(spark):
     assert decontamination.find_benchmark_copies(docs, benchmark.limit(0)).collect() == []
 
 
+def test_copies_with_every_fifth_or_fourth_word_changed_are_found(spark):
+    items = {step: [f"word{step}x{k}" for k in range(40)] for step in (5, 4)}
+    edited = {step: ["changed" if k % step == step - 1 else word for k, word in enumerate(item)] for step, item in items.items()}
+    # The exact copies make the n-grams that an edit breaks rarer than those that it leaves.
+    rows = [(step, " ".join(item)) for step, item in items.items()] + [(10 * step, " ".join(text)) for step, text in edited.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(rows[:2], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_copies(docs, benchmark).collect()}
+    assert found == {(5, 5), (4, 4), (50, 5), (40, 4)}
+
+
 def test_ledger_scans_each_text_once(spark, scratch):
     # Credentials made up for the test.
     key, token = "AKIA" + "ABCDEFGH12345678", "secret: token: abcdefghijklmn é password = 'hunter2hunter2'"
