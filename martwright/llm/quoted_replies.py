@@ -2,10 +2,11 @@
 
 A line quotes as deep as it has leading ``>`` signs.  Lines of one depth in a row
 are a passage; a message's own passages have depth 0.  Passages and their single
-lines are normalised and hashed, and what a message quotes at depth 1 is joined
-to the first earlier message that wrote it.  The longest passage found decides
-which message is answered.  Following the answers gives each message its
-conversation and its depth in it.
+lines are normalised and hashed, and what a message quotes is joined to the
+earlier messages that wrote it.  The shallowest depth with a known passage, and
+there the longest passage, decides which message is answered; if several wrote
+it, so does what they quoted themselves.  Following the answers gives each
+message its conversation and its depth in it.
 """
 
 from __future__ import annotations
@@ -50,25 +51,39 @@ def own_text(text: Column) -> Column:
     return F.trim(F.array_join(kept, "\n"))
 
 
+def _answers(passages: DataFrame) -> DataFrame:
+    """(id, parent) of each message that quotes an earlier one."""
+    own = passages.filter("depth = 0").select("id", "hash")
+    quoted = passages.filter("depth > 0").distinct()
+    # One row for each passage, however many messages hold it.
+    written = own.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    best = F.max(F.struct(-F.col("depth"), "size", "first", "last", "depth", "hash"))
+    chosen = quoted.join(written, "hash").filter(F.col("first") < F.col("id")).groupBy("id").agg(best.alias("best"))
+    chosen = materialize(chosen.select("id", "best.first", "best.last", "best.depth", "best.hash"))
+    # Of several writers, the one that quoted what the message quotes beneath the passage.
+    shared = chosen.filter("first < last").select("id", "hash", F.col("depth").alias("level"))
+    beneath = quoted.withColumnRenamed("hash", "context")
+    asked = shared.join(beneath, "id").filter("depth > level").withColumn("depth", F.col("depth") - F.col("level"))
+    writers = own.join(shared.select("hash").distinct(), "hash").distinct().join(beneath, "id")
+    writers = writers.groupBy("hash", "depth", "context").agg(F.min("id").alias("writer"))
+    nearest = F.min(F.struct("depth", -F.col("size"), "writer"))["writer"]
+    told = asked.join(writers, ["hash", "depth", "context"]).filter(F.col("writer") < F.col("id"))
+    told = told.groupBy("id").agg(nearest.alias("writer"))
+    return chosen.join(told, "id", "left").select("id", F.coalesce("writer", "first").alias("parent"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id, conversation_id, depth, text) for each row of ``messages`` (message_id, text).
 
     Ids are integers that rise with time.  A message that quotes nothing known
     starts a conversation, with depth 0 and its own id; so does one whose text is
-    null.  If several messages wrote a quoted passage, the first is taken.  Order
-    by conversation_id, depth and message_id to read the replies in turn.
+    null.  If the message answered is missing, the nearest one that is quoted
+    beneath it takes its place.  If several messages wrote a quoted passage, the
+    first whose own quotations agree is taken, or else the first.  Order by
+    conversation_id, depth and message_id to read the replies in turn.
     """
     source = messages.select(F.col("message_id").cast("long").alias("id"), "text")
-    passages = materialize(_passages(source).filter("depth < 2"))
-    # One row for each passage, however many messages hold it.
-    written = passages.filter("depth = 0").groupBy("hash").agg(F.min("id").alias("parent"))
-    quoted = passages.filter("depth = 1").select("id", "hash", "size").distinct()
-    answers = (
-        quoted.join(written, "hash")
-        .filter(F.col("parent") < F.col("id"))
-        .groupBy("id")
-        .agg(F.max(F.struct("size", "parent"))["parent"].alias("parent"))
-    )
+    answers = _answers(materialize(_passages(source)))
     # Each round doubles the way that a reply has followed towards its first message.
     # Replies that have reached it take no part in later rounds, except to be looked up.
     columns = ["id", "parent", "top", "depth", "ended"]

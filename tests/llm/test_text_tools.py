@@ -131,3 +131,19 @@ def test_a_long_exchange_is_one_conversation(spark):
     want = {i: (1, i - 1) for i in range(1, 38)} | {100 + i: (100, i) for i in range(3)}
     assert {r.message_id: (r.conversation_id, r.depth) for r in found} == want and len(found) == len(want)
     assert quoted_replies.link_quotations(messages.limit(0)).collect() == []
+
+
+def test_deeper_quotations_replace_missing_messages_and_tell_writers_apart(spark):
+    # Messages made up for the test.
+    rows = [
+        (1, "Is the bridge open?"),
+        (2, "> Is the bridge open?\nYes."),
+        (3, "Did the parcel arrive?"),
+        (4, "> Did the parcel arrive?\nYes."),
+        (5, ">> Did the parcel arrive?\n> Yes.\nGood to hear."),
+        (6, ">> Is the bridge open?\n> a message that is missing\nThen I will drive."),
+        (7, ">>> Did the parcel arrive?\n>> Yes.\n> a message that is missing\nThanks."),
+    ]
+    found = quoted_replies.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    got = {r.message_id: (r.parent_id, r.conversation_id) for r in found}
+    assert got == {1: (None, 1), 2: (1, 1), 3: (None, 3), 4: (3, 3), 5: (4, 3), 6: (1, 1), 7: (4, 3)}
