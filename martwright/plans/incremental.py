@@ -10,6 +10,8 @@ nothing and a rerun after a stop redoes the unfinished batch.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from martwright.operators.dedup import one_row_per_key
 from martwright.operators.joins import sized_side
 from martwright.operators.ranking import sort_key, with_sequence
 from martwright.plans import star as S
+from martwright.plans.pipeline import write_tables
 from martwright.runtime import materialize, materialize_counted
 from martwright.schemas import (
     CUSTOMER_MAP,
@@ -30,6 +33,9 @@ from martwright.schemas import (
 )
 from martwright.sources.tables import FACT_BATCH, TableStore, read_star
 
+#: Table of a run that holds the highest fact id after it.
+HIGHEST_ID = "highest_fact_id"
+
 
 def batch_fingerprint(batch: DataFrame) -> str:
     """Row count plus the sum of 64-bit row hashes: equal for equal multisets of rows.
@@ -81,42 +87,67 @@ def merge_date_dim(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(numbered.select("date", "id", *S.date_parts("date")).select(*stored.columns))
 
 
+def write_merged_dimensions(store: TableStore, run: str, star: dict[str, DataFrame], batch: DataFrame) -> dict[str, int]:
+    """Write the six dimensions of ``star`` with the members that only ``batch`` has; row counts by name."""
+    merges = {
+        "dim_customer": (merge_natural_dim, CUSTOMER_MAP),
+        "dim_seller": (merge_natural_dim, SELLER_MAP),
+        "dim_product": (merge_natural_dim, PRODUCT_MAP),
+        "dim_store": (merge_named_dim, STORE_MAP),
+        "dim_supplier": (merge_named_dim, SUPPLIER_MAP),
+        "dim_date": (merge_date_dim,),
+    }
+    return write_tables(
+        store, run, {name: (lambda n=name, f=merge, m=mapping: f(star[n], batch, *m)) for name, (merge, *mapping) in merges.items()}
+    )
+
+
+def batch_facts(batch: DataFrame, dims: dict[str, DataFrame], counts: dict[str, int], first_id: int) -> DataFrame:
+    """The fact rows of ``batch`` with ids from ``first_id``; of members with one name or date the smallest id is used."""
+
+    def first(name: str, key: str) -> DataFrame:
+        return dims[name].groupBy(key).agg(F.min("id").alias("id"))
+
+    resolved = S.resolve_keys(
+        S.resolvable_sales(batch), first("dim_store", "store_name"), first("dim_supplier", "supplier_name"), first("dim_date", "date"), counts
+    )
+    return S.fact_columns(resolved, F.monotonically_increasing_id() + F.lit(first_id)).select(*FACT_COLUMNS)
+
+
+def highest_fact_id(store: TableStore, fact: DataFrame) -> int:
+    """The highest id of the fact, as the newest run of ``store`` that notes it says; otherwise read from ``fact``."""
+    for run in reversed(store.committed_runs()):
+        if HIGHEST_ID in store.run_tables(run):
+            return int(store.spark.read.parquet(store.run_path(run, HIGHEST_ID)).first()[0])
+    return _max_id(fact)
+
+
+def write_facts(store: TableStore, run: str, facts: DataFrame, highest: int) -> dict[str, Any]:
+    """Write a batch's fact rows and the highest id after them; returns their rows and revenue."""
+    seen = store.write_measured(run, FACT_BATCH, facts, highest=F.max("id"), revenue=F.sum("total_price"))
+    store.write(run, HIGHEST_ID, store.spark.range(1).select(F.lit(seen["highest"] or highest).cast("bigint").alias("id")))
+    return seen
+
+
 def append_star_batch(
     spark: SparkSession, batch: DataFrame, star: dict[str, DataFrame], store: TableStore
 ) -> DataFrame:
     """Merge ``batch`` into the star of ``store``; returns the appended fact rows.
 
-    An empty ``store`` first takes over the fact of ``star``; later batches build
-    on what the store holds and ``star`` is not read.  A batch applied before
+    An empty ``store`` starts from the tables of ``star``, whose fact stays where it
+    is: ``read_star(store, star)`` gives the whole star.  A batch applied before
     appends nothing and returns no rows.
     """
     fingerprint = batch_fingerprint(batch)
-    runs = store.committed_runs()
-    applied = [run for run in runs if run.endswith(f"-{fingerprint}")]
+    applied = [run for run in store.committed_runs() if run.endswith(f"-{fingerprint}")]
     if applied:
         return spark.read.parquet(store.run_path(applied[0], FACT_BATCH)).limit(0)
     run = f"{store.new_run()}-{fingerprint}"
-    if runs:
-        star = read_star(store)
-    else:
-        store.write(run, "fact_sales", star["fact_sales"].select(*FACT_COLUMNS))
-
-    merged = {
-        "dim_customer": merge_natural_dim(star["dim_customer"], batch, CUSTOMER_MAP),
-        "dim_seller": merge_natural_dim(star["dim_seller"], batch, SELLER_MAP),
-        "dim_product": merge_natural_dim(star["dim_product"], batch, PRODUCT_MAP),
-        "dim_store": merge_named_dim(star["dim_store"], batch, STORE_MAP),
-        "dim_supplier": merge_named_dim(star["dim_supplier"], batch, SUPPLIER_MAP),
-        "dim_date": merge_date_dim(star["dim_date"], batch),
-    }
-    counts = {name: store.write(run, name, df) for name, df in merged.items()}
+    star = read_star(store, star)
+    counts = write_merged_dimensions(store, run, star, batch)
     written = {n: spark.read.parquet(store.run_path(run, n)) for n in STAR_TABLES[:-1]}
-    resolved = S.resolve_keys(
-        S.resolvable_sales(batch), written["dim_store"], written["dim_supplier"], written["dim_date"], counts
-    )
-    base = _max_id(star["fact_sales"]) + 1
-    fact = S.fact_columns(resolved, F.monotonically_increasing_id() + F.lit(base))
-    store.write(run, FACT_BATCH, fact.select(*FACT_COLUMNS))
+    highest = highest_fact_id(store, star["fact_sales"])
+    write_facts(store, run, batch_facts(batch, written, counts, highest + 1), highest)
     store.commit(run)
     return spark.read.parquet(store.run_path(run, FACT_BATCH))
 

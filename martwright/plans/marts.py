@@ -11,7 +11,7 @@ back, never single-task windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import attach_group_total, sized_side
@@ -21,16 +21,33 @@ from martwright.runtime import materialize_counted
 MONEY = "decimal(20,2)"
 
 
+def sale_totals(sales: DataFrame, *keys: str) -> DataFrame:
+    """Per key: revenue, priced (sales with a total), units, counted (sales with units) and sales.
+
+    ``sales`` is a fact, or totals that this function made for finer keys or for parts of
+    a fact; so a mart can be built from stored totals without reading the fact again.
+    """
+    if "priced" in sales.columns:
+        return sales.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("revenue", "priced", "units", "counted", "sales")])
+    return sales.groupBy(*keys).agg(
+        F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("priced"),
+        F.sum("quantity").alias("units"),
+        F.count("quantity").alias("counted"),
+        F.count(F.lit(1)).alias("sales"),
+    )
+
+
+def average_check(totals: DataFrame) -> Column:
+    """Mean total of the priced sales, rounded half up; a wide dividend gives a quotient of scale 6."""
+    return F.try_divide(totals["revenue"].cast("decimal(38,2)"), totals["priced"]).cast("decimal(14,6)")
+
+
 # ---------------------------------------------------------------- products
 def product_sales_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Every catalogue product with units and revenue (NULL when never sold)."""
-    sales = (
-        fact.filter(F.col("product_id").isNotNull())
-        .groupBy(F.col("product_id").alias("__pid"))
-        .agg(
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("total_price").alias("total_revenue"),
-        )
+    sales = sale_totals(fact.filter(F.col("product_id").isNotNull()), "product_id").select(
+        F.col("product_id").alias("__pid"), F.col("units").alias("total_quantity"), F.col("revenue").alias("total_revenue")
     )
     products = dim_product.select(
         F.col("id").alias("product_id"), "name", "category", "rating", "reviews"
@@ -58,15 +75,8 @@ def dm_product_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- customers
 def customer_sales_base(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Buying customers with total, average check and purchase count."""
-    per_key = (
-        fact.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.sum("total_price").alias("__sum"),
-            F.avg("total_price").alias("__avg"),
-            F.count(F.lit(1)).alias("__rows"),
-        )
-    )
+    totals = sale_totals(fact.filter(F.col("customer_id").isNotNull()), "customer_id")
+    per_key = totals.select("customer_id", "revenue", average_check(totals).alias("__avg"), "sales")
     customers = dim_customer.select("id", "first_name", "last_name", "country")
     joined = customers.join(per_key, customers["id"] == per_key["customer_id"])
     # Grouping by the joined attributes keeps the join's multiplicity: a
@@ -74,9 +84,9 @@ def customer_sales_base(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return joined.groupBy(
         F.col("id").alias("customer_id"), "first_name", "last_name", "country"
     ).agg(
-        F.sum("__sum").cast(MONEY).alias("total_spent"),
+        F.sum("revenue").cast(MONEY).alias("total_spent"),
         F.max("__avg").cast("decimal(14,6)").alias("avg_check"),
-        F.sum("__rows").cast("bigint").alias("purchase_count"),
+        F.sum("sales").cast("bigint").alias("purchase_count"),
     )
 
 
@@ -97,18 +107,13 @@ def dm_customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- time
 def time_sales_base(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row per (year, month, quarter) with revenue, mean units and sale count."""
-    per_day = fact.groupBy("date_id").agg(
-        F.sum("total_price").alias("__sum"),
-        F.sum("quantity").alias("__qty"),
-        F.count("quantity").alias("__qty_n"),
-        F.count(F.lit(1)).alias("__rows"),
-    )
+    per_day = sale_totals(fact, "date_id")
     dates = sized_side(dim_date.select(F.col("id").alias("__did"), "year", "month", "quarter"))
     joined = per_day.join(dates, per_day["date_id"] == dates["__did"])
     return joined.groupBy("year", "month", "quarter").agg(
-        F.sum("__sum").cast(MONEY).alias("monthly_revenue"),
-        F.try_divide(F.sum("__qty").cast("double"), F.sum("__qty_n")).alias("avg_order_size"),
-        F.sum("__rows").cast("bigint").alias("order_count"),
+        F.sum("revenue").cast(MONEY).alias("monthly_revenue"),
+        F.try_divide(F.sum("units").cast("double"), F.sum("counted")).alias("avg_order_size"),
+        F.sum("sales").cast("bigint").alias("order_count"),
     )
 
 
@@ -132,19 +137,16 @@ def dm_time_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ stores
 def store_sales_base(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    per_key = fact.groupBy("store_id").agg(
-        F.sum("total_price").alias("__sum"),
-        F.avg("total_price").alias("__avg"),
-        F.count(F.lit(1)).alias("__rows"),
-    )
+    totals = sale_totals(fact, "store_id")
+    per_key = totals.select("store_id", "revenue", average_check(totals).alias("__avg"), "sales")
     stores = sized_side(dim_store.select(F.col("id").alias("__sid"), "store_name", "city", "country"))
     joined = per_key.join(stores, per_key["store_id"] == stores["__sid"])
     return joined.groupBy(
         F.col("__sid").cast("int").alias("store_id"), "store_name", "city", "country"
     ).agg(
-        F.sum("__sum").cast(MONEY).alias("total_revenue"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
         F.max("__avg").cast("decimal(14,6)").alias("avg_check"),
-        F.sum("__rows").cast("bigint").alias("order_count"),
+        F.sum("sales").cast("bigint").alias("order_count"),
     )
 
 
@@ -169,18 +171,14 @@ def supplier_sales_base(fact: DataFrame, dim_supplier: DataFrame, dim_product: D
     The fact is first reduced to (supplier, product) pairs, so the product
     join sees a hot product once per supplier rather than once per sale.
     """
-    pairs = (
-        fact.filter(F.col("product_id").isNotNull())
-        .groupBy("supplier_id", "product_id")
-        .agg(F.sum("total_price").alias("__sum"), F.count(F.lit(1)).alias("__rows"))
-    )
+    pairs = sale_totals(fact.filter(F.col("product_id").isNotNull()), "supplier_id", "product_id")
     prices = dim_product.select(F.col("id").alias("__pid"), F.col("price").alias("__price"))
     priced = pairs.join(prices, pairs["product_id"] == prices["__pid"])
     per_supplier = priced.groupBy("supplier_id").agg(
-        F.sum("__sum").alias("__sum"),
-        F.sum(F.col("__price") * F.col("__rows")).alias("__price_sum"),
-        F.sum(F.when(F.col("__price").isNotNull(), F.col("__rows"))).alias("__price_n"),
-        F.sum("__rows").alias("__rows"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.col("__price") * F.col("sales")).alias("__price_sum"),
+        F.sum(F.when(F.col("__price").isNotNull(), F.col("sales"))).alias("__price_n"),
+        F.sum("sales").alias("sales"),
     )
     suppliers = sized_side(
         dim_supplier.select(
@@ -191,10 +189,10 @@ def supplier_sales_base(fact: DataFrame, dim_supplier: DataFrame, dim_product: D
     grouped = joined.groupBy(
         F.col("__sid").cast("int").alias("supplier_id"), "supplier_name", "supplier_country"
     ).agg(
-        F.sum("__sum").cast(MONEY).alias("total_revenue"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
         F.sum("__price_sum").alias("__price_sum"),
         F.sum("__price_n").alias("__price_n"),
-        F.sum("__rows").cast("bigint").alias("order_count"),
+        F.sum("sales").cast("bigint").alias("order_count"),
     )
     # decimal(38,2) / bigint is computed at scale 6 with HALF_UP rounding.
     avg_price = F.try_divide(F.col("__price_sum"), F.col("__price_n")).cast("decimal(14,6)")
@@ -219,23 +217,16 @@ def dm_supplier_sales(fact: DataFrame, dim_supplier: DataFrame, dim_product: Dat
 # ----------------------------------------------------------------- sellers
 def seller_sales_base(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Sellers with a sale: revenue, average check and sale count."""
-    per_key = (
-        fact.filter(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
-        .agg(
-            F.sum("total_price").alias("__sum"),
-            F.avg("total_price").alias("__avg"),
-            F.count(F.lit(1)).alias("__rows"),
-        )
-    )
+    totals = sale_totals(fact.filter(F.col("seller_id").isNotNull()), "seller_id")
+    per_key = totals.select("seller_id", "revenue", average_check(totals).alias("__avg"), "sales")
     sellers = sized_side(dim_seller.select(F.col("id").alias("__sid"), "first_name", "last_name", "country"))
     joined = per_key.join(sellers, per_key["seller_id"] == sellers["__sid"])
     return joined.groupBy(
         F.col("__sid").alias("seller_id"), "first_name", "last_name", "country"
     ).agg(
-        F.sum("__sum").cast(MONEY).alias("total_revenue"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
         F.max("__avg").cast("decimal(14,6)").alias("avg_check"),
-        F.sum("__rows").cast("bigint").alias("order_count"),
+        F.sum("sales").cast("bigint").alias("order_count"),
     )
 
 
@@ -254,10 +245,8 @@ def dm_seller_sales(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- quality
 def product_quality_base(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    sold = (
-        fact.filter(F.col("product_id").isNotNull())
-        .groupBy(F.col("product_id").alias("__pid"))
-        .agg(F.sum("quantity").alias("total_sold"))
+    sold = sale_totals(fact.filter(F.col("product_id").isNotNull()), "product_id").select(
+        F.col("product_id").alias("__pid"), F.col("units").alias("total_sold")
     )
     products = dim_product.select(F.col("id").alias("product_id"), "name", "category", "rating", "reviews")
     joined = products.join(sold, products["product_id"] == sold["__pid"], "left")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from martwright.plans import marts as M
 from martwright.plans import quality as Q
 from martwright.plans import star as S
 from martwright.schemas import STAR_TABLES
-from martwright.sources.landed_csv import load_landed_files
-from martwright.sources.tables import TableStore, read_star
+from martwright.sources.landed_csv import landed_files_from_folder, load_landed_files
+from martwright.sources.tables import LOADED_FILES, TableStore, not_loaded, read_star
 
 STAGES = ("star", "marts", "all")
 
+
 def mart_order(name: str) -> list:
     """Sort order in which each mart is written."""
     return {
@@ -36,17 +38,20 @@ def mart_order(name: str) -> list:
     }[name]
 
 
-def write_tables(
-    store: TableStore, run: str, builders: dict[str, Callable[[], DataFrame]], parallel: int = 6
-) -> dict[str, int]:
-    """Build and write independent tables from concurrent threads; row counts by name.
+def in_parallel(tasks: dict[str, Callable[[], Any]], parallel: int = 6) -> dict[str, Any]:
+    """Results of independent jobs run from concurrent threads, by name.
 
     Spark runs the jobs of different threads at the same time, so small
     tables share the cluster instead of queueing behind each other.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(builders)))) as pool:
-        futures = {name: pool.submit(lambda n=name, b=build: store.write(run, n, b())) for name, build in builders.items()}
-        return {name: f.result() for name, f in futures.items()}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def write_tables(store: TableStore, run: str, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, int]:
+    """Build and write independent tables at the same time; row counts by name."""
+    return in_parallel({name: (lambda n=name, b=build: store.write(run, n, b())) for name, build in builders.items()})
 
 
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -130,17 +135,28 @@ def refresh_warehouse(
     return out
 
 
-def load_staging_job(spark: SparkSession, files: DataFrame, store: TableStore) -> DataFrame:
+def load_staging_job(
+    spark: SparkSession, files: DataFrame, store: TableStore, existing: DataFrame | None = None, repeat: bool = True
+) -> DataFrame:
     """Append landed CSV files to the staging table of ``store``; returns its row count.
 
     The run holds the new rows (``staging``, with source_file), the
-    ``rejected_files`` (file_name, bad_lines, reason) and the ``row_counts``
-    before and after.  ``store.read_appended("staging")`` reads the whole table;
-    a file that is loaded again adds its lines again.
+    ``rejected_files`` (file_name, bad_lines, reason), the names of the
+    ``loaded_files`` and the ``row_counts`` before and after.
+    ``store.read_appended("staging")`` reads the whole table.  ``existing`` are
+    staging rows kept elsewhere that count as part of the table.  A file that is
+    loaded again adds its lines again, unless ``repeat`` is off.
     """
-    before = store.read_appended("staging").count() if store.committed_runs() else 0
+    before = existing.count() if existing is not None else 0
+    if store.committed_runs():
+        before += store.read_appended("staging").count()
+    if not repeat:
+        files = not_loaded(files, store)
+        if store.committed_runs() and files.select("file_name").isEmpty():
+            return _counts(spark, {"staging": before})
     accepted, rejected = load_landed_files(files)
     run = store.new_run()
+    store.write(run, LOADED_FILES, files.select("file_name"))
     store.write(run, "rejected_files", rejected)
     rows = store.write(run, "staging", accepted)
     store.write(run, "row_counts", _counts(spark, {"staging_before": before, "staging": before + rows}))
@@ -157,10 +173,11 @@ def load_and_refresh(
 ) -> DataFrame:
     """Landed files to staging, star and marts; row counts of every table.
 
-    The files are added to the staging table; star and marts are rebuilt from all
-    of it and replaced as a whole.
+    Files that an earlier run loaded are skipped, so a run repeated after a stop
+    loads none twice.  Star and marts are rebuilt from the whole staging table and
+    replaced as a whole.
     """
-    staging_counts = load_staging_job(spark, files, staging_store)
+    staging_counts = load_staging_job(spark, files, staging_store, repeat=False)
     staging = staging_store.read_appended("staging").drop("source_file")
     star_counts = star_job(spark, staging, star_store)
     mart_counts = marts_job(spark, read_star(star_store), mart_store)
@@ -182,19 +199,28 @@ def dedup_staging_job(spark: SparkSession, staging: DataFrame, store: TableStore
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``python -m martwright.plans.pipeline STAGE STAGING STAR MARTS``.
+    """Command line: ``python -m martwright.plans.pipeline STAGE SOURCE STORE...``.
 
-    STAGING is a Parquet staging table; STAR and MARTS are store folders.
-    Exits 1 with a usage message on a bad stage.
+    ``star``, ``marts`` and ``all`` take a Parquet staging table and the folders of the
+    star and the marts.  ``load`` takes a folder of landed CSV files and the folders of
+    staging, star and marts; files loaded before are skipped.  Exits 1 with a usage
+    message on a bad stage.
     """
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 4 or args[0] not in STAGES:
-        print(f"usage: pipeline {{{'|'.join(STAGES)}}} STAGING_PARQUET STAR_DIR MARTS_DIR", file=sys.stderr)
+    if not args or len(args) != {"load": 5}.get(args[0], 4) or args[0] not in (*STAGES, "load"):
+        print(
+            f"usage: pipeline {{{'|'.join(STAGES)}}} STAGING_PARQUET STAR_DIR MARTS_DIR\n"
+            "       pipeline load LANDING_DIR STAGING_DIR STAR_DIR MARTS_DIR",
+            file=sys.stderr,
+        )
         return 1
-    stage, staging_path, star_dir, mart_dir = args
+    stage, source, *folders = args
     spark = SparkSession.builder.appName(f"martwright-{stage}").getOrCreate()
-    staging = spark.read.parquet(staging_path)
-    counts = refresh_warehouse(spark, staging, TableStore(spark, star_dir), TableStore(spark, mart_dir), stage)
+    stores = [TableStore(spark, folder) for folder in folders]
+    if stage == "load":
+        counts = load_and_refresh(spark, landed_files_from_folder(spark, source), *stores)
+    else:
+        counts = refresh_warehouse(spark, spark.read.parquet(source), *stores, stage)
     counts.show(truncate=False)
     return 0
 

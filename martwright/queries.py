@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.plans import analytics as A
+from martwright.plans import customer_history as H
 from martwright.plans import customer_merge as CM
+from martwright.plans import daily_update as D
 from martwright.plans import incremental as I
 from martwright.plans import marts as M
 from martwright.plans import pipeline as P
@@ -106,6 +108,10 @@ def build_star(spark, data_dir):
     return P.star_job(spark, staging(spark, data_dir), _store(spark, "star"))
 
 
+def dim_customer_history(spark, data_dir):
+    return H.customer_history_job(staging(spark, data_dir), _store(spark, "customer-history"))
+
+
 # ----------------------------------------------------------------- marts
 def _fact(spark, data_dir):
     return read_table(spark, data_dir, "wh_fact_sales")
@@ -326,6 +332,12 @@ def monthly_seasonality(spark, data_dir):
     return A.monthly_seasonality(_time_base(spark, data_dir))
 
 
+def revenue_by_country_at_sale(spark, data_dir):
+    return H.revenue_by_country_at_sale(
+        _fact(spark, data_dir), _dim(spark, data_dir, "date"), dim_customer_history(spark, data_dir)
+    )
+
+
 def missing_sale_months(spark, data_dir):
     return A.missing_sale_months(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
@@ -462,10 +474,15 @@ def load_staging_csv(spark, data_dir):
 def append_landed_files(spark, data_dir):
     """The staging table with the landed files added; only their rows are written."""
     store = _store(spark, "staging")
-    P.load_staging_job(spark, read_table(spark, data_dir, "mock_files"), store)
+    P.load_staging_job(spark, read_table(spark, data_dir, "mock_files"), store, existing=staging(spark, data_dir))
     return staging(spark, data_dir).unionByName(store.read_appended("staging").drop("source_file"))
 
 
+def update_warehouse(spark, data_dir):
+    base = stored_star(spark, data_dir) | {"staging": staging(spark, data_dir)}
+    return D.update_warehouse(spark, read_table(spark, data_dir, "mock_files"), base, _store(spark, "warehouse"))
+
+
 def staging_load_history(spark, data_dir):
     files = read_table(spark, data_dir, "mock_files")
     return load_history(files).orderBy("landed_at", "file_name")

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import sized_side
 from martwright.schemas import STAR_TABLES
 
 
@@ -64,11 +66,14 @@ class TableStore:
 
     def write(self, run_id: str, table: str, df: DataFrame) -> int:
         """Write ``table`` into the run; returns its row count, observed during the write."""
+        return self.write_measured(run_id, table, df)["rows"]
+
+    def write_measured(self, run_id: str, table: str, df: DataFrame, **measures: Column) -> dict[str, Any]:
+        """``write`` that returns ``rows`` and further aggregates observed during the write."""
         seen = Observation(f"rows_{table}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.run_path(run_id, table)
-        )
-        return int(seen.get["rows"])
+        observed = [F.count(F.lit(1)).alias("rows"), *[column.alias(name) for name, column in measures.items()]]
+        df.observe(seen, *observed).write.mode("overwrite").parquet(self.run_path(run_id, table))
+        return dict(seen.get)
 
     def commit(self, run_id: str) -> None:
         touch(self.spark, f"{self.root}/_commits/{run_id}")
@@ -107,23 +112,41 @@ class TableStore:
         return table in self.tables()
 
 
+# Names of the landed files that a run took in, rejected ones included.
+LOADED_FILES = "loaded_files"
+
+
+def not_loaded(files: DataFrame, store: TableStore) -> DataFrame:
+    """The landed ``files`` whose names no committed run of ``store`` lists; contents are not shuffled."""
+    runs = [run for run in store.committed_runs() if LOADED_FILES in store.run_tables(run)]
+    if not runs:
+        return files
+    names = store.spark.read.parquet(*[store.run_path(run, LOADED_FILES) for run in runs])
+    return files.join(sized_side(names, rows=names.count()), "file_name", "left_anti")
+
+
 # Fact rows that a run adds to those of the runs before it.
 FACT_BATCH = "fact_batch"
 
 
-def read_star(store: TableStore) -> dict[str, DataFrame]:
+def read_star(store: TableStore, base: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The star's tables as of one moment, also while runs are being committed.
 
     The committed runs are listed once.  Each table comes from the newest run
-    that holds it, and the fact also has the batches appended since its run.
+    that holds it, or from ``base`` if none does, and the fact also has the
+    batches appended since.
     """
     held = {run: set(store.run_tables(run)) for run in store.committed_runs()}
     newest = {table: run for run, tables in held.items() for table in tables}
-    missing = [name for name in STAR_TABLES if name not in newest]
+    base = base or {}
+    missing = [name for name in STAR_TABLES if name not in newest and name not in base]
     if missing:
         raise FileNotFoundError(f"no committed {', '.join(missing)} in {store.root}")
-    star = {name: store.spark.read.parquet(store.run_path(newest[name], name)) for name in STAR_TABLES}
-    later = [run for run, tables in held.items() if run >= newest["fact_sales"] and FACT_BATCH in tables]
+    star = {
+        name: store.spark.read.parquet(store.run_path(newest[name], name)) if name in newest else base[name]
+        for name in STAR_TABLES
+    }
+    later = [run for run, tables in held.items() if run >= newest.get("fact_sales", "") and FACT_BATCH in tables]
     for run in later:
         star["fact_sales"] = star["fact_sales"].unionByName(store.spark.read.parquet(store.run_path(run, FACT_BATCH)))
     return star

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,18 @@ def products(spark: SparkSession, rows: list[dict]) -> DataFrame:
             r["rating"] = Decimal(str(r["rating"]))
         data.append(tuple(r.get(c) for c in cols))
     return spark.createDataFrame(data, PRODUCT_SCHEMA)
+
+
+CSV_HEADER = ",".join(STAGING_NAMES)
+
+
+def csv_line(**values) -> str:
+    """One CSV line: given raw fields by staging column, all others empty."""
+    return ",".join(values.get(name, "") for name in STAGING_NAMES)
+
+
+def landed_files(spark: SparkSession, files: list[tuple[str, str]]) -> DataFrame:
+    return spark.createDataFrame(
+        [(name, text, dt.datetime(2025, 1, 1, 0, i)) for i, (name, text) in enumerate(files)],
+        "file_name string, content string, landed_at timestamp",
+    )

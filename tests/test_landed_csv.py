@@ -9,22 +9,9 @@ from decimal import Decimal
 
 from martwright.schemas import STAGING_NAMES
 from martwright.sources.landed_csv import load_landed_files
-
-HEADER = ",".join(STAGING_NAMES)
-
-
-def _line(**values) -> str:
-    fields = []
-    for name in STAGING_NAMES:
-        fields.append(values.get(name, ""))
-    return ",".join(fields)
-
-
-def _files(spark, files):
-    return spark.createDataFrame(
-        [(name, text, dt.datetime(2025, 1, 1, 0, i)) for i, (name, text) in enumerate(files)],
-        "file_name string, content string, landed_at timestamp",
-    )
+from tests.builders import CSV_HEADER as HEADER
+from tests.builders import csv_line as _line
+from tests.builders import landed_files as _files
 
 
 def test_quotes_nulls_bom_and_crlf(spark):
