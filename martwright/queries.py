@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.plans import analytics as A
+from martwright.plans import buyer_sketches as B
 from martwright.plans import customer_history as H
 from martwright.plans import customer_merge as CM
 from martwright.plans import daily_update as D
@@ -24,6 +25,9 @@ from martwright.plans import pipeline as P
 from martwright.plans import quality as Q
 from martwright.plans import reports as R
 from martwright.plans import star as S
+from martwright.plans import store_report as SR
+from martwright.plans.affinity import product_affinity as frequent_pairs
+from martwright.plans.misspelt_names import misspelt_names as similar_names
 from martwright.runtime import work_path
 from martwright.schemas import STAGING_NAMES
 from martwright.sources.landed_csv import load_history
@@ -338,6 +342,24 @@ def revenue_by_country_at_sale(spark, data_dir):
     )
 
 
+def store_revenue_levels(spark, data_dir):
+    return SR.store_revenue_levels(_fact(spark, data_dir), _dim(spark, data_dir, "store"))
+
+
+def unusual_store_days(spark, data_dir):
+    return SR.unusual_store_days(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
+
+
+def buyers_by_month_span(spark, data_dir):
+    store = _store(spark, "month-buyers")
+    B.add_sales(_fact(spark, data_dir), _dim(spark, data_dir, "customer"), _dim(spark, data_dir, "date"), store)
+    return B.buyers_by_month_span(store)
+
+
+def product_affinity(spark, data_dir):
+    return frequent_pairs(_fact(spark, data_dir))
+
+
 def missing_sale_months(spark, data_dir):
     return A.missing_sale_months(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
@@ -451,6 +473,10 @@ def store_name_variants(spark, data_dir):
     return Q.store_name_variants(staging(spark, data_dir))
 
 
+def misspelt_names(spark, data_dir):
+    return similar_names(staging(spark, data_dir))
+
+
 def mart_revenue_reconciliation(spark, data_dir):
     return Q.mart_revenue_reconciliation(
         _fact(spark, data_dir),

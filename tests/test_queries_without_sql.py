@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from martwright import queries
+from martwright.functions.text import fold_name
 from tests.compare import _norm, duckdb_rows
 
 PARSED = "CASE WHEN regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE) END"
@@ -87,3 +88,27 @@ def test_appended_batch_ids_are_new(spark, sf001):
     )
     ids = [r.id for r in appended.select("id").collect()]
     assert len(ids) == resolvable[0][0] and len(set(ids)) == len(ids) and min(ids) > top[0][0]
+
+
+def test_buyers_of_month_spans_within_bounds(spark, sf001):
+    _, exact = duckdb_rows(
+        sf001,
+        """WITH s AS (SELECT DISTINCT c.country, d.year * 100 + d.month AS m, f.customer_id AS c FROM wh_fact_sales f
+          JOIN wh_dim_customer c ON f.customer_id = c.id JOIN wh_dim_date d ON f.date_id = d.id WHERE d.year + d.month IS NOT NULL),
+        k AS (SELECT DISTINCT country, m FROM s)
+        SELECT a.country, a.m, b.m, count(DISTINCT s.c) FROM k a JOIN k b ON a.country IS NOT DISTINCT FROM b.country AND a.m <= b.m
+        JOIN s ON s.country IS NOT DISTINCT FROM a.country AND s.m BETWEEN a.m AND b.m GROUP BY ALL""",
+    )
+    exact = {row[:3]: row[3] for row in exact}
+    got = {tuple(r)[:3]: r.buyers for r in queries.buyers_by_month_span(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[key] - n) <= (2 if n < 40 else 0.05 * n) for key, n in exact.items())
+
+
+def test_misspelt_names_equal_all_pairs(spark, sf001):
+    expected = []
+    for kind in ("store", "supplier"):
+        names = queries.staging(spark, sf001).select(fold_name(f"{kind}_name").alias("name")).dropna().groupBy("name").count()
+        pairs = names.toDF("a", "rows_a").crossJoin(names.toDF("b", "rows_b")).filter("a < b and levenshtein(a, b) <= 2")
+        expected += [(kind, r.a, r.b, r.d, r.rows_a, r.rows_b) for r in pairs.selectExpr("*", "levenshtein(a, b) d").collect()]
+    assert sorted(tuple(r) for r in queries.misspelt_names(spark, sf001).collect()) == sorted(expected) and expected
