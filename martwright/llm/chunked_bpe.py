@@ -1,17 +1,20 @@
 """BPE encoding that reuses content-defined chunks.
 
 Texts are cut at blanks chosen by a rolling hash of the bytes before them, so
-equal passages give equal chunks wherever they stand.  A task encodes each
-distinct chunk once and keeps its ids for later documents.  A join between two
-chunks is right when encoding across it gives the ids of both sides; this is
-tried once for each pair of bytes around a join, and chunks whose join fails are
-put together and encoded anew until it holds.
+equal passages give equal chunks of about sixteen words wherever they stand.  A
+worker process encodes each distinct chunk once and keeps its ids for later
+documents and tasks; a new chunk is put together from its words in the same way.
+A join between two chunks or words is right when encoding across it gives the ids
+of both sides; this is tried once for each pair of bytes around a join, and what
+lies on both sides of a join that fails is encoded as one.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: One blank in so many is no cut.
-JOINED = 16
-#: Chunks that a task keeps.
-KEPT_CHUNKS = 200_000
+#: One blank in so many ends a chunk.
+WORDS_PER_CHUNK = 16
+#: Chunks and words that a worker process keeps, about 200 bytes each; beyond it the older half goes.
+KEPT_CHUNKS, KEPT_WORDS = 100_000, 400_000
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x0A]] = True
 
@@ -36,6 +39,9 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.chunks: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        # Without a decoder of its own, a tokenizer joins the tokens' texts by blanks.
+        self.texts = None if self.tokenizer.decoder else self._token_texts()
         # By the bytes before and after a join: 0 not tried, 1 right, 2 wrong.
         self.joins = np.zeros((256, 256), dtype=np.int8)
 
@@ -49,39 +55,66 @@ class ChunkEncoder:
         before, after = data[start:cut].decode(), data[cut : None if end < 0 else end].decode()
         return 1 if self._ids(before + after) == self._ids(before) + self._ids(after) else 2
 
-    def _cut(self, text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8")
+    def _token_texts(self) -> list[str]:
+        known = self.tokenizer.get_vocab(with_added_tokens=True)
+        texts = [""] * (max(known.values(), default=-1) + 1)
+        for text, number in known.items():
+            texts[number] = text
+        return texts
+
+    def _cut(self, data: bytes) -> tuple[list[int], list[int]]:
+        """Where the words of ``data`` start and end, and which of these places, by number, end a chunk."""
         codes = np.frombuffer(data, dtype=np.uint8)
         blank = _BLANK[codes]
         cuts = np.flatnonzero(blank[1:-1] & ~blank[:-2] & ~blank[2:]) + 1
-        back = [codes[np.maximum(cuts - k, 0)].astype(np.uint32) for k in (1, 2, 3, 4)]
-        rolling = ((back[3] * 31 + back[2]) * 31 + back[1]) * 31 + back[0]
-        cuts = cuts[(rolling * np.uint32(2654435761) >> np.uint32(16)) % JOINED != 0]
         sides = codes[cuts - 1], codes[cuts + 1]
         for k in np.flatnonzero(self.joins[sides] == 0).tolist():
             if not self.joins[sides[0][k], sides[1][k]]:
                 self.joins[sides[0][k], sides[1][k]] = self._try_join(data, int(cuts[k]))
-        places = [0, *cuts[self.joins[sides] == 1].tolist(), len(data)]
-        return [data[a:b] for a, b in zip(places, places[1:])]
+        cuts = cuts[self.joins[sides] == 1]
+        back = [codes[np.maximum(cuts - k, 0)].astype(np.uint32) for k in (1, 2, 3, 4)]
+        rolling = ((back[3] * 31 + back[2]) * 31 + back[1]) * 31 + back[0]
+        ends = np.flatnonzero((rolling * np.uint32(2654435761) >> np.uint32(16)) % WORDS_PER_CHUNK == 0) + 1
+        return [0, *cuts.tolist(), len(data)], [0, *ends.tolist(), len(cuts) + 1]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
-        # A few hundred texts at a time bound the chunks held at once.
-        return [ids for k in range(0, len(texts), 500) for ids in self._encode(texts[k : k + 500])]
+        # Some texts at a time bound the chunks held at once.
+        return [ids for k in range(0, len(texts), 250) for ids in self._encode(texts[k : k + 250])]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        cut = [self._cut(text) for text in texts]
-        if len(self.chunks) > KEPT_CHUNKS:
-            self.chunks.clear()
-        new = list({chunk for chunks in cut for chunk in chunks if chunk not in self.chunks})
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            found = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            self.chunks.update((c, np.array(e.ids, dtype="<u4").tobytes()) for c, e in zip(part, found))
+        for kept, most in ((self.chunks, KEPT_CHUNKS), (self.words, KEPT_WORDS)):
+            if len(kept) > most:
+                for old in list(islice(kept, len(kept) // 2)):
+                    del kept[old]
+        cut, new = [], {}
+        for text in texts:
+            data = (text or "").encode("utf-8")
+            places, ends = self._cut(data)
+            chunks = [data[places[a] : places[b]] for a, b in pairwise(ends)]
+            cut.append(chunks)
+            for chunk, (a, b) in zip(chunks, pairwise(ends)):
+                if chunk not in self.chunks and chunk not in new:
+                    new[chunk] = [data[x:y] for x, y in pairwise(places[a : b + 1])]
+        unknown = list({word for words in new.values() for word in words if word not in self.words})
+        for k in range(0, len(unknown), 10_000):
+            part = unknown[k : k + 10_000]
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            self.words.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(part, found))
+        self.chunks.update((chunk, b"".join(map(self.words.__getitem__, words))) for chunk, words in new.items())
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, ids: bytes) -> str:
-        return self.tokenizer.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
+        numbers = np.frombuffer(ids, dtype="<u4").tolist()
+        if self.texts is None:
+            return self.tokenizer.decode(numbers, skip_special_tokens=False)
+        return " ".join(map(self.texts.__getitem__, numbers))
+
+
+@cache
+def encoder(path: str) -> ChunkEncoder:
+    """The encoder of this worker process for a tokenizer file."""
+    return ChunkEncoder(path)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decode: bool = True) -> DataFrame:
@@ -94,11 +127,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decod
 
     @F.pandas_udf(kind)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(tokenizer_path)
+        own = encoder(tokenizer_path)
         for texts in batches:
-            found = pd.DataFrame({"ids": encoder.encode(texts.tolist())})
+            found = pd.DataFrame({"ids": own.encode(texts.tolist())})
             if decode:
-                found["decoded"] = [encoder.decode(ids) for ids in found["ids"]]
+                found["decoded"] = [own.decode(ids) for ids in found["ids"]]
             yield found
 
     columns = ["ids", "decoded"] if decode else ["ids"]

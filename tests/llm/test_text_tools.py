@@ -147,3 +147,18 @@ def test_deeper_quotations_replace_missing_messages_and_tell_writers_apart(spark
     found = quoted_replies.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     got = {r.message_id: (r.parent_id, r.conversation_id) for r in found}
     assert got == {1: (None, 1), 2: (1, 1), 3: (None, 3), 4: (3, 3), 5: (4, 3), 6: (1, 1), 7: (4, 3)}
+
+
+def test_caches_that_overflow_change_no_ids(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["Word", "étude,", "x" * 30, "don't", "42"], k=400)) + f" n{k}" for k in range(30)]
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    monkeypatch.setattr(chunked_bpe, "KEPT_CHUNKS", 20)
+    monkeypatch.setattr(chunked_bpe, "KEPT_WORDS", 3)
+    encoder = chunked_bpe.ChunkEncoder(path)
+    for _ in range(2):
+        found = [encoder.encode([text])[0] for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert [encoder.decode(ids) for ids in found] == [plain.decode(ids, skip_special_tokens=False) for ids in expected]
