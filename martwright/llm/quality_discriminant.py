@@ -86,15 +86,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> Discriminant:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
     Labels are sampled before they meet the texts.  At most about ``FIT_ROWS``
-    are then broadcast, so no text is shuffled.
+    are then broadcast, so no text is shuffled.  Without a labelled text every score is 0.5.
     """
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1))
     total = known.count()
     if total > FIT_ROWS:
         known = known.sample(FIT_ROWS / total, seed=1)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    found = rows.select(_measure("text").alias("x"), F.col("quality").cast("int").alias("y")).toPandas()
-    return Discriminant(np.array(found["x"].tolist(), dtype=float).reshape(len(found), -1), found["y"].to_numpy())
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    found = labelled.select(_measure("text").alias("x"), F.col("quality").cast("int").alias("y")).toPandas()
+    rows = np.array(found["x"].tolist(), dtype=float).reshape(len(found), len(statistics("")))
+    return Discriminant(rows, found["y"].to_numpy())
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -96,3 +96,12 @@ def test_menu_lines_and_repeated_words_are_dropped(spark):
     judged = outliers.judge_texts(docs).collect()
     assert not any(r.base_failed for r in judged)
     assert {r.doc_id for r in judged if not r.kept} == {k for k in range(300) if k % 30 < 2}
+
+
+def test_quality_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(9, 1)], "doc_id long, quality int")
+    for known in (labels, labels.limit(0)):
+        model = quality_discriminant.fit(docs, known)
+        assert [r[0] for r in docs.select(quality_discriminant.score_texts(docs, model)).collect()] == [0.5, 0.5]
+    assert quality_discriminant.fit(docs.limit(0), labels).classes == []
