@@ -1,10 +1,11 @@
-"""Benchmark passages in training texts, found by shared n-grams and alignment.
-
-Every three-word n-gram of a benchmark item is a seed, so a copy is found as long
-as three of its words in a row are unchanged.  Where a text holds a seed, the
-words around it are aligned with the item (Smith-Waterman on words), which also
-scores edited copies.  Places that share too few words with the item to reach the
-least score are passed over first.  Case and punctuation do not count.
+"""Benchmark passages in training texts, found by rare shared n-grams and alignment.
+
+A copy with changed or missing words that still scores enough keeps about a third of
+the item's word pairs.  So the commonest pairs of each item can be left out: the
+seeds are the rarer ones, and a copy holds a known number of them close together,
+whichever pairs an edit has broken.  Where a text does, the words around are aligned
+with the item (Smith-Waterman on words), which gives the score.  Case and punctuation
+do not count.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm.shingles import NO_LETTER_OR_DIGIT, window_hashes, word_hashes
 
-WIDTH = 3
+WIDTH = 2
+#: Items with fewer words match nothing.
+LEAST_WORDS = 3
 #: Alignment: a match counts 1, a changed, missing or added word costs this much.
 PENALTY = 0.5
 #: Least alignment score as a share of the item's words.
@@ -46,51 +49,89 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def kept_pairs(size: int) -> int:
+    """Word pairs that any copy of an item of ``size`` words keeps, if no words were added inside it.
+
+    With m words left and b breaks between them the score is at most m - b / 2, and each
+    break takes a word of the item; at the least score that leaves a third of the pairs.
+    """
+    return max(1, -(-size // 3) - 1)
+
+
 class _Index:
-    """N-grams of the items, sorted, each with one place (item, word) for every occurrence."""
+    """The seeds of the items, sorted, and all words of the items."""
 
     def __init__(self, items: list[np.ndarray]):
-        grams = [window_hashes(words, WIDTH) for words in items]
         self.items = items
-        self.gram = np.concatenate([np.empty(0, dtype=np.uint64), *grams])
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-        self.word = np.concatenate([np.empty(0, dtype=np.int64), *[np.arange(len(g)) for g in grams]])
+        self.sizes = np.array([len(words) for words in items], dtype=np.int64)
+        self.words = np.concatenate([np.empty(0, dtype=np.uint64), *items])
+        self.word_item = np.repeat(np.arange(len(items)), self.sizes)
+        grams = [window_hashes(words, WIDTH) if len(words) >= LEAST_WORDS else np.empty(0, dtype=np.uint64) for words in items]
+        known, count = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *grams]), return_counts=True)
+        self.seeds: list[tuple[np.ndarray, np.ndarray]] = []
+        self.needed = np.ones(len(items), dtype=np.int64)
+        for item, own in enumerate(grams):
+            common = (kept_pairs(len(items[item])) - 1) // 2
+            rare = np.argsort(-count[np.searchsorted(known, own)], kind="stable")[common:]
+            # Sorted by n-gram, each with its place in the item.
+            rare = rare[np.argsort(own[rare], kind="stable")]
+            self.seeds.append((own[rare], rare))
+            repeats = len(own) - len(np.unique(own))
+            self.needed[item] = max(1, kept_pairs(len(items[item])) - common - repeats)
+        distinct = [np.unique(own) for own, _ in self.seeds]
+        self.gram = np.concatenate([np.empty(0, dtype=np.uint64), *distinct])
+        self.item = np.repeat(np.arange(len(items)), [len(g) for g in distinct])
         order = np.argsort(self.gram, kind="stable")
-        self.gram, self.item, self.word = self.gram[order], self.item[order], self.word[order]
+        self.gram, self.item = self.gram[order], self.item[order]
         # A small table tells most other n-grams apart without a search.
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.gram & np.uint64(0xFFFFF)] = True
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``words`` whose n-gram is in the index, and the first index entry of each."""
-        grams = window_hashes(words, WIDTH)
-        at = np.flatnonzero(self.maybe[grams & np.uint64(0xFFFFF)])
-        entry = np.searchsorted(self.gram, grams[at])
-        found = self.gram[np.minimum(entry, len(self.gram) - 1)] == grams[at]
-        return at[found], entry[found]
+    def candidates(self, grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Items of which a text with these n-grams and words holds enough seeds and words anywhere.
+
+        Each n-gram is looked up once, however often the text repeats it.
+        """
+        grams = np.unique(grams)
+        first, last = np.searchsorted(self.gram, grams), np.searchsorted(self.gram, grams, side="right")
+        lengths = last - first
+        entries = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        likely = np.bincount(self.item[entries], minlength=len(self.items)) >= self.needed
+        if not likely.any():
+            return np.empty(0, dtype=np.int64)
+        own = np.flatnonzero(likely[self.word_item])
+        shared = np.bincount(self.word_item[own][np.isin(self.words[own], words)], minlength=len(self.items))
+        return np.flatnonzero(likely & (shared >= LEAST * self.sizes))
+
+
+def _zones(item: int, index: _Index, at: np.ndarray, grams: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of a text in which enough seeds of an item stand as close as in a copy."""
+    size, needed = len(index.items[item]), int(index.needed[item])
+    own, places = index.seeds[item]
+    first, last = np.searchsorted(own, grams), np.searchsorted(own, grams, side="right")
+    lengths = last - first
+    entries = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    # Where the item would start if nothing were added or missing before the seed.
+    starts = np.sort(np.repeat(at, lengths) - places[entries])
+    close = np.flatnonzero(starts[needed - 1 :] - starts[: len(starts) - needed + 1] <= size)
+    zones: list[tuple[int, int]] = []
+    for a, b in zip((starts[close] - size).tolist(), (starts[close + needed - 1] + 2 * size).tolist()):
+        if zones and a <= zones[-1][1]:
+            zones[-1] = (zones[-1][0], max(b, zones[-1][1]))
+        else:
+            zones.append((max(0, a), b))
+    return zones
 
 
 def _matches(words: np.ndarray, index: _Index) -> dict[int, tuple[float, int, int]]:
     """By item: score, first and last word (exclusive) of its best copy in a text."""
-    at, entry = index.hits(words)
-    zones: dict[int, list[list[int]]] = {}
-    for place, k in zip(at.tolist(), entry.tolist()):
-        gram = index.gram[k]
-        while k < len(index.gram) and index.gram[k] == gram:
-            item = int(index.item[k])
-            size = len(index.items[item])
-            start = max(0, place - int(index.word[k]) - size // 2)
-            end = min(len(words), place - int(index.word[k]) + size + size // 2)
-            own = zones.setdefault(item, [])
-            if own and start <= own[-1][1]:
-                own[-1] = [min(own[-1][0], start), max(own[-1][1], end)]
-            else:
-                own.append([start, end])
-            k += 1
+    grams = window_hashes(words, WIDTH)
+    at = np.flatnonzero(index.maybe[grams & np.uint64(0xFFFFF)])
+    grams = grams[at]
     found = {}
-    for item, places in zones.items():
+    for item in index.candidates(grams, words).tolist():
         size = len(index.items[item])
-        for start, end in places:
+        for start, end in _zones(item, index, at, grams):
             # No alignment scores more than the words that both sides hold.
             if np.isin(index.items[item], words[start:end]).sum() < LEAST * size:
                 continue
