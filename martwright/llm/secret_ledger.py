@@ -9,11 +9,13 @@ every path that ever held the text.  All work is done by Spark's own functions.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.runtime import materialize, work_path
+from martwright.operators.joins import sized_side
+from martwright.runtime import checkpoint_root, materialize
 from martwright.sources.tables import path_exists
 
 #: Kind, pattern, group whose length counts, its least length.  The first three
@@ -32,6 +34,19 @@ RULES = [
 ]
 RULE_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+#: Matches of a text are handled in blocks of so many, as adding to an array or a text copies it.
+BLOCK = 256
+#: Setting that names the folder of the ledger; by default it is kept in the shared checkpoint folder.
+LEDGER_KEY = "spark.martwright.secretLedger"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(array: Column) -> Column:
+    return F.sequence(F.lit(0), F.floor((F.size(array) - 1) / BLOCK).cast("int"))
 
 
 def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -44,7 +59,7 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     steps = F.arrays_zip(between.alias("gap"), matches.alias("match"), counted.alias("value"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    no_spans = F.array().cast(f"array<{SPAN}>")
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -53,8 +68,18 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
         hit = F.coalesce(F.length(part["value"]), F.lit(0)) >= least
         return F.struct(end.alias("at"), F.when(hit, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(steps, nothing, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def all_spans(steps: Column) -> Column:
+        def block(state: Column, number: Column) -> Column:
+            def add(own: Column) -> Column:
+                return F.struct(own["at"].alias("at"), F.array_append(state["found"], own["found"]).alias("found"))
+
+            start = F.struct(state["at"].alias("at"), no_spans.alias("found"))
+            return F.aggregate(F.slice(steps, number * BLOCK + 1, F.lit(BLOCK)), start, step, add)
+
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("found"))
+        return F.aggregate(_blocks(steps), nothing, block, lambda state: F.flatten(state["found"]))
+
+    return F.when(text.rlike(pattern), _let(steps, all_spans)).otherwise(no_spans)
 
 
 def secret_spans(text: Column) -> Column:
@@ -63,11 +88,16 @@ def secret_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[_spans(text, rank, *rule) for rank, rule in enumerate(RULES)]))
 
 
+def ledger_path(spark: SparkSession) -> str:
+    """Where this cluster keeps its ledger, from one run to the next."""
+    return spark.conf.get(LEDGER_KEY, None) or f"{checkpoint_root(spark)}/martwright-secret-ledger"
+
+
 def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     """(path, version, blob, spans) for every row of ``versions`` (path, version, text).
 
     ``ledger`` is a folder that grows by the texts that are new to it.  A row
-    without secrets has an empty list; repeated rows are each returned.
+    without secrets, or with a null text, has an empty list; repeated rows are each returned.
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -85,7 +115,7 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     fresh.select("blob", F.lit(RULE_VERSION).alias("rules"), "spans").write.mode("append").parquet(ledger)
     findings = spark.read.parquet(ledger).filter((F.col("rules") == RULE_VERSION) & (F.size("spans") > 0))
     # A run that was repeated after a failure may have left a text twice.
-    findings = findings.groupBy("blob").agg(F.first("spans").alias("spans"))
+    findings = sized_side(findings.groupBy("blob").agg(F.first("spans").alias("spans")), materialize_first=True)
     return history.join(findings, "blob", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))
     )
@@ -93,19 +123,35 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span (as ``secret_spans`` orders them) replaced by its kind in square brackets."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.concat(done["out"], before, F.lit("["), span["kind"], F.lit("]"))
-        # A span that begins inside the one before only widens it.
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], out).otherwise(done["out"]).alias("out"),
-        )
+    def block(state: Column, number: Column) -> Column:
+        own = F.slice(spans, number * BLOCK + 1, F.lit(BLOCK))
+        end = F.greatest(state["at"], F.array_max(F.transform(own, lambda span: span["end"])))
 
-    rest = F.aggregate(spans, state, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+        def step(part: Column) -> Callable[[Column, Column], Column]:
+            def add(done: Column, span: Column) -> Column:
+                before = F.substring(part, done["at"] - state["at"] + 1, span["start"] - done["at"])
+                out = F.concat(done["out"], before, F.lit("["), span["kind"], F.lit("]"))
+                # A span that begins inside the one before only widens it.
+                return F.struct(
+                    F.greatest(done["at"], span["end"]).alias("at"),
+                    F.when(span["start"] >= done["at"], out).otherwise(done["out"]).alias("out"),
+                )
+
+            return add
+
+        def add_block(own_end: Column) -> Column:
+            return F.struct(own_end["at"].alias("at"), F.array_append(state["out"], own_end["out"]).alias("out"))
+
+        start = F.struct(state["at"].alias("at"), F.lit("").alias("out"))
+        return _let(F.substring(text, state["at"] + 1, end - state["at"]), lambda part: F.aggregate(own, start, step(part), add_block))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(_blocks(spans), nothing, block, finish)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
@@ -114,10 +160,13 @@ def listed(spans: Column) -> Column:
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document, with counts and a digest of the three basic kinds."""
+    """Secrets of every document, with counts and a digest of the three basic kinds.
+
+    Only texts that no earlier run has scanned under the same rules are scanned.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     versions = docs.select(F.col("doc_id").alias("path"), F.lit(0).alias("version"), "text")
-    found = scan_versions(versions, work_path(spark, "secret-ledger"))
+    found = scan_versions(versions, ledger_path(spark))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -162,3 +164,61 @@ def test_caches_that_overflow_change_no_ids(monkeypatch):
         found = [encoder.encode([text])[0] for text in texts]
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
     assert [encoder.decode(ids) for ids in found] == [plain.decode(ids, skip_special_tokens=False) for ids in expected]
+
+
+def _plain_spans(text: str | None) -> list[tuple[int, int, str, int]]:
+    """Spans of the rules, one match after the other with Python's own patterns."""
+    found = []
+    for rank, (kind, pattern, group, least) in enumerate(secret_ledger.RULES):
+        for match in re.finditer(pattern, text or "", re.ASCII):
+            if len(match[group]) >= least:
+                found.append((match.start(), rank, kind, match.end()))
+    return sorted(found)
+
+
+def _plain_redaction(text: str | None) -> str | None:
+    out, at = "", 0
+    for start, _, kind, end in _plain_spans(text):
+        if start >= at:
+            out += text[at:start] + f"[{kind}]"
+        at = max(at, end)
+    return out + text[at:] if text else text
+
+
+def test_spans_equal_python_patterns_also_in_texts_full_of_secrets(spark):
+    # Credentials made up for the test.
+    draw = random.Random(7)
+    parts = ["password='0123456789abcdef0'", "token: é", "API_KEY=abcdefghijkl", "AKIA" + "Z9" * 8, "f" * 15, "0a" * 9, "ghp_" + "a1" * 20, "🙂 word", "secret=" + "ab12" * 8]
+    texts = [None, "", "plain"] + [" ".join(draw.choices(parts, k=draw.choice([3, 30, 255, 256, 257, 600]))) for _ in range(60)]
+    texts.append("é " + " ".join(f"{k:032x}" for k in range(40_000)))
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").withColumn("spans", secret_ledger.secret_spans(F.col("text")))
+    started = time.monotonic()
+    found = rows.select("k", "spans", secret_ledger.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert time.monotonic() - started < 60
+    for row in found:
+        assert [tuple(span) for span in row.spans] == _plain_spans(texts[row.k])
+        assert row.clean == _plain_redaction(texts[row.k])
+
+
+def test_copies_equal_alignment_of_all_pairs(spark):
+    draw = random.Random(8)
+    vocabulary = [f"word{k}" for k in range(400)]
+    items = [["what", "is", "the"] + draw.choices(vocabulary, k=draw.choice([1, 4, 9, 20, 45])) for _ in range(40)]
+    texts = [["what", "is", "the"] * 50]
+    for k, item in enumerate(items * 3):
+        step = 3 + k % 3
+        edited = [f"other{j}" if j % step == step - 1 else word for j, word in enumerate(item)]
+        if k % 4 == 1:
+            edited = [word for j, word in enumerate(item) if j % step]
+        texts.append(draw.choices(vocabulary, k=60) + edited + draw.choices(vocabulary, k=30))
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    hashed = [[decontamination._words(" ".join(words)) for words in part] for part in (texts, items)]
+    expected = {}
+    for k, text in enumerate(hashed[0]):
+        for i, item in enumerate(hashed[1]):
+            score, _ = decontamination.align(item, text)
+            if score >= decontamination.LEAST * len(item):
+                expected[k, i] = score / len(item)
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.find_benchmark_copies(docs, benchmark).collect()}
+    assert got == expected and len(got) > 100
