@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from martwright.llm.chunked_bpe import encode_texts
 from martwright.llm.decontamination import find_benchmark_copies
 from martwright.llm.language_profiles import UNKNOWN, identify_languages
-from martwright.llm.secret_ledger import redacted, scan_versions
+from martwright.llm.secret_ledger import ledger_path, redacted, scan_versions
 from martwright.llm.similarity_join import near_copies
 from martwright.operators.joins import sized_side
-from martwright.runtime import materialize, work_path
+from martwright.runtime import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -45,7 +45,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind."""
     versions = docs.select(F.col("doc_id").alias("path"), F.lit(0).alias("version"), "text")
-    found = scan_versions(versions, work_path(spark, "secret-ledger")).filter(F.size("spans") > 0)
+    found = scan_versions(versions, ledger_path(spark)).filter(F.size("spans") > 0)
     found = sized_side(found.select(F.col("path").alias("doc_id"), "spans"), materialize_first=True)
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
     clean = docs.join(found, "doc_id", "left").withColumn("text", text)
