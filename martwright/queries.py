@@ -21,7 +21,9 @@ from martwright.plans import customer_merge as CM
 from martwright.plans import daily_update as D
 from martwright.plans import incremental as I
 from martwright.plans import marts as M
+from martwright.plans import mart_documents as MD
 from martwright.plans import pipeline as P
+from martwright.plans import purchasing as PU
 from martwright.plans import quality as Q
 from martwright.plans import reports as R
 from martwright.plans import star as S
@@ -30,9 +32,10 @@ from martwright.plans.affinity import product_affinity as frequent_pairs
 from martwright.plans.misspelt_names import misspelt_names as similar_names
 from martwright.runtime import work_path
 from martwright.schemas import STAGING_NAMES
+from martwright.sources import recovery
 from martwright.sources.landed_csv import load_history
 from martwright.sources.tables import TableStore, read_table
-from martwright.streaming import fact_load, file_ingest, totals
+from martwright.streaming import fact_load, file_ingest, lapses, totals
 from martwright.streaming.sources import read_stream
 
 # Packages whose folders hold ``<query>.sql`` beside the code of each query.
@@ -181,6 +184,12 @@ def load_and_refresh(spark, data_dir):
     )
 
 
+def export_mart_documents(spark, data_dir):
+    marts = _store(spark, "marts")
+    P.marts_job(spark, stored_star(spark, data_dir), marts)
+    return MD.export_mart_documents(marts, _store(spark, "mart-documents"))
+
+
 def list_mart_tables(spark, data_dir):
     """Build the marts into a reporting store, then list the tables it holds."""
     store = _store(spark, "marts")
@@ -360,6 +369,16 @@ def product_affinity(spark, data_dir):
     return frequent_pairs(_fact(spark, data_dir))
 
 
+def stock_cover(spark, data_dir):
+    return PU.stock_cover(staging(spark, data_dir))
+
+
+def revenue_forecast(spark, data_dir):
+    return PU.revenue_forecast(
+        PU.monthly_category_revenue(_fact(spark, data_dir), _dim(spark, data_dir, "product"), _dim(spark, data_dir, "date"))
+    )
+
+
 def missing_sale_months(spark, data_dir):
     return A.missing_sale_months(_fact(spark, data_dir), _dim(spark, data_dir, "date"))
 
@@ -504,6 +523,10 @@ def append_landed_files(spark, data_dir):
     return staging(spark, data_dir).unionByName(store.read_appended("staging").drop("source_file"))
 
 
+def recover_rejected_files(spark, data_dir):
+    return recovery.recover_rejected_files(read_table(spark, data_dir, "mock_files"), _store(spark, "staging"))
+
+
 def update_warehouse(spark, data_dir):
     base = stored_star(spark, data_dir) | {"staging": staging(spark, data_dir)}
     return D.update_warehouse(spark, read_table(spark, data_dir, "mock_files"), base, _store(spark, "warehouse"))
@@ -560,6 +583,13 @@ def streaming_monthly_revenue(spark, data_dir):
     return totals.read_totals(spark, target)
 
 
+def customer_lapses(spark, data_dir):
+    target, checkpoint = _stream_paths(spark, "customer-lapses")
+    sales = read_stream(spark, f"{data_dir}/wh_fact_sales.parquet")
+    lapses.run_lapse_stream(sales, _dim(spark, data_dir, "date"), target, checkpoint)
+    return lapses.read_lapses(spark, target)
+
+
 def streaming_fact_load(spark, data_dir):
     target, checkpoint = _stream_paths(spark, "fact-load")
     fact_load.run_fact_load_stream(

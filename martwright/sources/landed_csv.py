@@ -82,8 +82,8 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     return raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
-    """Typed staging columns plus ``valid`` and ``problem`` for every record."""
+def typed_records(lines: DataFrame, *more: str) -> DataFrame:
+    """Typed staging columns, source_file, line_no and ``problem`` for every record, and the columns named in ``more``."""
     values, problems = [], []
     for i, (name, dtype, _) in enumerate(STAGING_COLUMNS):
         raw = F.get(F.col("fields"), i)
@@ -102,6 +102,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"),
         F.col("line_no"),
         problem.alias("problem"),
+        *more,
     )
 
 

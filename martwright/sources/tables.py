@@ -116,12 +116,12 @@ class TableStore:
 LOADED_FILES = "loaded_files"
 
 
-def not_loaded(files: DataFrame, store: TableStore) -> DataFrame:
-    """The landed ``files`` whose names no committed run of ``store`` lists; contents are not shuffled."""
-    runs = [run for run in store.committed_runs() if LOADED_FILES in store.run_tables(run)]
+def not_loaded(files: DataFrame, store: TableStore, listed: str = LOADED_FILES) -> DataFrame:
+    """The landed ``files`` whose names no committed run of ``store`` has in ``listed``; contents are not shuffled."""
+    runs = [run for run in store.committed_runs() if listed in store.run_tables(run)]
     if not runs:
         return files
-    names = store.spark.read.parquet(*[store.run_path(run, LOADED_FILES) for run in runs])
+    names = store.spark.read.parquet(*[store.run_path(run, listed) for run in runs])
     return files.join(sized_side(names, rows=names.count()), "file_name", "left_anti")
 
 

@@ -8,11 +8,14 @@ the same folder with the same rows; readers only trust committed epochs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.sources.tables import list_names, path_exists, touch
 
 EPOCH_WIDTH = 12
+#: Parts of a keyed table; an epoch rewrites those that its keys fall into.
+BUCKETS = 32
 
 
 def epoch_name(epoch: int) -> str:
@@ -57,3 +60,44 @@ class EpochLog:
             if path_exists(self.spark, self.path(part, e)):
                 return self.spark.read.parquet(self.path(part, e))
         return None
+
+
+class KeyedTable:
+    """A table of an ``EpochLog`` that is kept current by key.
+
+    Rows are spread over ``BUCKETS`` by a hash of their keys.  An epoch writes new
+    versions of the buckets it changes, and a list of the epoch that holds each
+    bucket's latest version.
+    """
+
+    def __init__(self, log: EpochLog, keys: list[str]):
+        self.log = log
+        self.keys = keys
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+
+    def _versions(self, before: int | None) -> dict[int, int]:
+        listed = self.log.latest("buckets", before=before)
+        return {} if listed is None else {row.bucket: row.epoch for row in listed.collect()}
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` fall into."""
+        return {row.bucket for row in rows.select(self._bucket().alias("bucket")).distinct().collect()}
+
+    def read(self, before: int | None = None, only: set[int] | None = None, but: set[int] = frozenset()) -> DataFrame | None:
+        """Committed rows, of some buckets or of all but some; None if these hold none."""
+        chosen = {b: e for b, e in self._versions(before).items() if (only is None or b in only) and b not in but}
+        paths = [f"{self.log.path('table', epoch)}/bucket={bucket}" for bucket, epoch in sorted(chosen.items())]
+        return self.log.spark.read.parquet(*paths) if paths else None
+
+    def replace(self, epoch: int, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` in place of all earlier ones in their buckets; returns them read back."""
+        path = self.log.path("table", epoch)
+        # Rebalancing gives each bucket few files and splits buckets that are too large for a task.
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = [int(name.removeprefix("bucket=")) for name in list_names(self.log.spark, path) if name.startswith("bucket=")]
+        versions = self._versions(epoch) | dict.fromkeys(written, epoch)
+        self.log.write("buckets", epoch, self.log.spark.createDataFrame(list(versions.items()), "bucket int, epoch long").coalesce(1))
+        return self.log.spark.read.schema(rows.schema).parquet(path)

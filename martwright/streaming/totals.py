@@ -3,8 +3,8 @@
 The totals are Spark's stateful streaming aggregation (state in the query's
 checkpoint, so a restart resumes without counting a row twice).  In update
 mode each micro-batch emits only the keys it changed; ``foreachBatch`` first
-writes them, then writes a new version of the stored table: the previous
-version without those keys plus the updated rows.  Late rows of old keys
+writes them, then new versions of the buckets they fall into: the previous rows
+without those keys plus the updated rows.  Late rows of old keys
 (an old month, say) simply update that key.
 """
 
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import null_safe_on, sized_side
-from martwright.streaming.epochs import EpochLog
+from martwright.streaming.epochs import EpochLog, KeyedTable
 
 
 def _upsert(log: EpochLog, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    table = KeyedTable(log, keys)
+
     def apply(batch: DataFrame, epoch: int) -> None:
         updates = log.write("updates", epoch, batch)
-        previous = log.latest("table", before=epoch)
+        previous = table.read(before=epoch, only=table.buckets_of(updates))
         if previous is None:
             merged = updates
         else:
@@ -31,7 +33,7 @@ def _upsert(log: EpochLog, keys: list[str]) -> Callable[[DataFrame, int], None]:
                 renamed, null_safe_on(previous, renamed, [(k, f"__u_{k}") for k in keys]), "left_anti"
             )
             merged = kept.unionByName(updates)
-        log.write("table", epoch, merged)
+        table.replace(epoch, merged)
         log.commit(epoch)
 
     return apply
@@ -64,7 +66,10 @@ def run_totals_stream(
 
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
     """The latest committed version of a totals table."""
-    table = EpochLog(spark, target).latest("table")
+    log = EpochLog(spark, target)
+    # Without any bucket, all committed updates are empty.
+    table = KeyedTable(log, []).read()
+    table = log.latest("updates") if table is None else table
     if table is None:
         raise FileNotFoundError(f"no committed totals in {target}")
     return table
