@@ -2,24 +2,29 @@
 
 Fixed rules drop very short and very repetitive texts.  All texts are then
 described by a few transformed statistics, and each language and source gets a
-robust centre and covariance: the minimum covariance determinant, approached by
-concentration steps that refit on the nearer half of the rows.  Texts whose
-squared Mahalanobis distance is above ``LIMIT`` are dropped.  Everything is a
+robust centre and covariance: the minimum covariance determinant.  From several
+starts, concentration steps refit on the nearer half of the rows, and the start
+that ends with the smallest determinant wins.  Estimates of small groups lean on
+that of all rows together.  Texts whose squared Mahalanobis distance is above ``LIMIT`` are dropped.  Everything is a
 Spark aggregation or column expression.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import mul
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import sized_side
 from martwright.runtime import materialize
 
 WINDOW = 8
-#: Groups with fewer rows are judged together.
-LEAST_ROWS = 50
+#: The estimate of all rows counts as much in a group's own as so many rows of the group.
+SHARED_ROWS = 25
+#: Name under which all rows are fitted together.
+OVERALL = "all"
 STEPS = 3
 #: For four normal variables: the covariance of all rows over that of the half nearest to the centre.
 SPREAD = 2.11
@@ -79,34 +84,74 @@ def _distance() -> Column:
     return reduce(lambda a, b: a + b, [value * value for value in solved])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Per group: the mean, and the Cholesky factor of the covariance times ``SPREAD`` plus the floors."""
-    size = len(NAMES)
-    sums = [F.avg(name).alias(f"m{i}") for i, name in enumerate(NAMES)]
-    sums += [F.covar_pop(a, b).alias(f"c{i}{j}") for i, a in enumerate(NAMES) for j, b in enumerate(NAMES) if j <= i]
-    out = rows.groupBy("group").agg(*sums)
-    for i in range(size):
-        for j in range(i + 1):
-            left = F.col(f"c{i}{j}") * SPREAD + (FLOOR[NAMES[i]] ** 2 if i == j else 0.0)
-            for k in range(j):
-                left = left - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            out = out.withColumn(f"l{i}{j}", F.sqrt(left) if i == j else left / F.col(f"l{j}{j}"))
+PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+MOMENTS = [*[f"m{i}" for i in range(len(NAMES))], *[f"c{i}{j}" for i, j in PAIRS]]
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """``moments`` plus mean, root (the Cholesky factor of the covariance times ``SPREAD`` plus the floors) and its determinant."""
+    size, out = len(NAMES), moments
+    for i, j in PAIRS:
+        left = F.col(f"c{i}{j}") * SPREAD + (FLOOR[NAMES[i]] ** 2 if i == j else 0.0)
+        for k in range(j):
+            left = left - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+        out = out.withColumn(f"l{i}{j}", F.sqrt(left) if i == j else left / F.col(f"l{j}{j}"))
     root = [F.col(f"l{i}{j}") if j <= i else F.lit(0.0) for i in range(size) for j in range(size)]
-    return out.select("group", F.array(*[f"m{i}" for i in range(size)]).alias("mean"), F.array(*root).alias("root"))
+    return out.select(
+        *moments.columns,
+        F.array(*[f"m{i}" for i in range(size)]).alias("mean"),
+        F.array(*root).alias("root"),
+        reduce(mul, [F.col(f"l{i}{i}") for i in range(size)]).alias("determinant"),
+    )
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three first guesses for each group: around the medians with the floors or the quartile ranges, and around the lower quartiles."""
+    points = rows.groupBy("group").agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in NAMES])
+    floors = [F.lit(FLOOR[name]) for name in NAMES]
+    ranges = [(F.col(name)[2] - F.col(name)[0]) / 1.35 + FLOOR[name] for name in NAMES]
+    guesses = []
+    for start, (point, spread) in enumerate([(1, floors), (1, ranges), (0, ranges)]):
+        root = [spread[i] if i == j else F.lit(0.0) for i in range(len(NAMES)) for j in range(len(NAMES))]
+        mean = [F.col(name)[point] for name in NAMES]
+        guesses.append(F.struct(F.lit(start).alias("start"), F.array(*mean).alias("mean"), F.array(*root).alias("root")))
+    return points.select("group", F.inline(F.array(*guesses)))
+
+
+def _leaning(best: DataFrame, overall: Row) -> DataFrame:
+    """Moments of each group as if ``SHARED_ROWS`` rows spread like all rows were among its own."""
+    share = F.lit(float(SHARED_ROWS)) / (F.col("n") + SHARED_ROWS)
+    apart = [F.lit(overall[f"m{i}"]) - F.col(f"m{i}") for i in range(len(NAMES))]
+    means = [(F.col(f"m{i}") + share * apart[i]).alias(f"m{i}") for i in range(len(NAMES))]
+    covariances = [
+        ((1 - share) * (F.col(f"c{i}{j}") + share * apart[i] * apart[j]) + share * overall[f"c{i}{j}"]).alias(f"c{i}{j}") for i, j in PAIRS
+    ]
+    return best.select("group", *means, *covariances)
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
-    """``rows`` (group and the statistics in ``NAMES``) plus ``distance`` to the robust centre of the group."""
-    middles = [F.percentile_approx(name, 0.5).alias(name) for name in NAMES]
-    start = rows.groupBy("group").agg(*middles)
-    diagonal = [F.lit(FLOOR[a] if a == b else 0.0) for a in NAMES for b in NAMES]
-    fitted = materialize(start.select("group", F.array(*NAMES).alias("mean"), F.array(*diagonal).alias("root")))
+    """``rows`` (group and the statistics in ``NAMES``) plus ``distance`` to the robust centre of the group.
+
+    No group may be named ``OVERALL``.  Groups of any size, also of one row, have a centre.
+    """
+    values = rows.select("group", *NAMES)
+    values = values.unionByName(values.withColumn("group", F.lit(OVERALL)))
+    fitted = sized_side(_starts(values), materialize_first=True)
     for _ in range(STEPS):
-        placed = rows.join(fitted, "group").withColumn("distance", _distance())
-        half = placed.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("half"))
-        near = placed.join(materialize(half), "group").filter(F.col("distance") <= F.col("half"))
-        fitted = materialize(_estimates(near))
-    return rows.join(fitted, "group").withColumn("distance", _distance()).drop("mean", "root")
+        placed = values.join(fitted.select("group", "start", "mean", "root"), "group").withColumn("distance", _distance())
+        half = placed.groupBy("group", "start").agg(F.percentile_approx("distance", 0.5).alias("half"))
+        near = placed.join(sized_side(half, materialize_first=True), ["group", "start"]).filter(F.col("distance") <= F.col("half"))
+        sums = [F.avg(name).alias(f"m{i}") for i, name in enumerate(NAMES)]
+        sums += [F.covar_pop(NAMES[i], NAMES[j]).alias(f"c{i}{j}") for i, j in PAIRS]
+        moments = near.groupBy("group", "start").agg(F.count(F.lit(1)).alias("n"), *sums)
+        fitted = sized_side(_factored(moments), materialize_first=True)
+    smallest = F.min_by(F.struct("n", *MOMENTS), F.struct("determinant", "start")).alias("best")
+    best = materialize(fitted.groupBy("group").agg(smallest).select("group", "best.*"))
+    overall = best.filter(F.col("group") == OVERALL).first()
+    if overall is None:
+        return rows.withColumn("distance", F.lit(None).cast("double"))
+    centres = sized_side(_factored(_leaning(best, overall)).select("group", "mean", "root"), materialize_first=True)
+    return rows.join(centres, "group").withColumn("distance", _distance()).drop("mean", "root")
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -126,12 +171,9 @@ def judge_texts(docs: DataFrame) -> DataFrame:
         .withColumn("repeats", F.sqrt(F.col("n_repeat_words") / words))
     )
     sound = stats.filter(~F.col("base_failed"))
-    name = F.to_json(F.struct("lang", "source"))
-    large = sound.groupBy(name.alias("group")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_ROWS)
-    grouped = sound.withColumn("name", name).join(large.select(F.col("group").alias("name"), F.lit(True).alias("own")), "name", "left")
-    grouped = grouped.withColumn("group", F.when(F.col("own"), F.col("name")).otherwise("other")).drop("name", "own")
+    grouped = sound.withColumn("group", F.to_json(F.struct("lang", "source")))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = outlier_distances(materialize(grouped)).select(*columns, (F.col("distance") <= LIMIT).alias("kept"))
+    judged = outlier_distances(grouped).select(*columns, (F.col("distance") <= LIMIT).alias("kept"))
     return judged.unionByName(stats.filter("base_failed").select(*columns, F.lit(False).alias("kept")))
 
 

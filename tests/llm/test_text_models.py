@@ -85,6 +85,31 @@ def test_outliers_are_dropped_and_their_like_kept(spark):
     assert outliers.judge_texts(docs.limit(0)).collect() == []
 
 
+def _spread_rows(draw, group, count, **centre):
+    return [(group, *[centre.get(name, 0.0) + draw.gauss(0, 0.1) for name in outliers.NAMES]) for _ in range(count)]
+
+
+def test_the_smaller_determinant_wins_over_the_median(spark):
+    draw = random.Random(7)
+    # 55 rows lie close together; the others are spread widely and move all medians.
+    rows = _spread_rows(draw, "g", 55) + [("g", *[draw.uniform(1, 9) for _ in outliers.NAMES]) for _ in range(45)]
+    table = spark.createDataFrame(rows, ["group", *outliers.NAMES]).coalesce(1)
+    found = outliers.outlier_distances(table).collect()
+    inside = [row.distance <= outliers.LIMIT for row in found]
+    assert sum(inside) == 55 and all(row.length < 1 for row, near in zip(found, inside) if near)
+
+
+def test_groups_of_any_size_keep_the_usual_and_reject_the_odd(spark):
+    draw = random.Random(8)
+    rows = _spread_rows(draw, "large", 400)
+    for size in (1, 2, 10, 49, 50, 51):
+        rows += _spread_rows(draw, f"{size}", size)
+    rows += _spread_rows(draw, "10", 1, symbols=5.0) + _spread_rows(draw, "50", 1, lines=5.0)
+    found = outliers.outlier_distances(spark.createDataFrame(rows, ["group", *outliers.NAMES])).collect()
+    assert {(row.group, row.distance > outliers.LIMIT) for row in found if max(row.symbols, row.lines) > 3} == {("10", True), ("50", True)}
+    assert all(row.distance <= outliers.LIMIT for row in found if max(row.symbols, row.lines) < 3) and len(found) == len(rows)
+
+
 def test_menu_lines_and_repeated_words_are_dropped(spark):
     draw = random.Random(6)
     texts = [["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(100)] for _ in range(300)]
