@@ -4,7 +4,9 @@ A page is cut into the text blocks between its block-level tags.  Each block is
 described by its word count and link density, by those of its two neighbours,
 and by the kind of the nearest enclosing element that says what it holds (an
 article, or a menu, footer, advert and so on).  A decision tree trained on the
-small table below tells main text from the rest.
+small table below tells main text from the rest.  Where no element says what it
+holds, links tell menus, a short block between a menu and a title is taken for an
+advert, and a short last block for a footer.
 """
 
 from __future__ import annotations
@@ -34,6 +36,18 @@ LABELLED_BLOCKS = """
 150 0.0 3 1.0 0 0.0 1 1
 25 0.5 80 0.1 30 0.0 1 1
 4 0.0 0 0.0 0 0.0 1 1
+9 0.0 60 0.0 0 0.0 1 1
+14 0.0 9 0.0 0 0.0 1 1
+8 0.0 1 1.0 10 0.0 1 1
+12 0.0 2 1.0 8 0.0 1 1
+6 0.0 1 1.0 3 0.0 1 1
+10 0.0 1 1.0 15 0.0 1 1
+7 0.0 50 0.0 2 1.0 1 1
+11 0.0 1 1.0 1 1.0 1 1
+3 0.0 9 0.0 4 1.0 1 1
+2 1.0 9 0.0 5 0.0 1 1
+4 1.0 3 1.0 2 1.0 1 1
+1 1.0 12 0.0 0 0.0 1 1
 1 1.0 0 0.0 1 1.0 -1 0
 1 1.0 1 1.0 1 1.0 -1 0
 2 1.0 1 1.0 12 0.0 -1 0
@@ -44,23 +58,56 @@ LABELLED_BLOCKS = """
 120 0.0 60 0.0 40 0.0 -1 0
 40 0.1 120 0.0 60 0.0 -1 0
 15 0.6 9 0.0 3 1.0 -1 0
+1 1.0 1 1.0 80 0.0 -1 0
+2 1.0 1 1.0 130 0.0 -1 0
+8 0.0 1 1.0 90 0.0 -1 0
 1 1.0 0 0.0 1 1.0 0 0
-1 1.0 1 1.0 2 1.0 0 0
+1 1.0 1 1.0 1 1.0 0 0
+1 1.0 1 1.0 9 0.0 0 0
 3 1.0 2 1.0 40 0.0 0 0
+1 1.0 1 1.0 75 0.0 0 0
+2 1.0 1 1.0 120 0.0 0 0
+2 1.0 60 0.0 1 1.0 0 0
 12 0.9 5 0.8 20 0.9 0 0
 20 0.9 12 0.9 2 1.0 0 0
+30 0.8 45 0.0 50 0.0 0 0
 4 0.0 2 1.0 3 1.0 0 0
-6 0.0 3 1.0 2 1.0 0 0
-5 0.0 90 0.0 0 0.0 0 0
 3 0.0 1 1.0 1 1.0 0 0
+6 0.0 1 1.0 9 0.0 0 0
+9 0.0 2 1.0 12 0.0 0 0
+14 0.0 1 1.0 8 0.0 0 0
+5 0.0 1 1.0 14 0.0 0 0
+7 0.0 1 1.0 16 0.0 0 0
+11 0.0 1 1.0 15 0.0 0 0
+15 0.0 2 1.0 16 0.0 0 0
+5 0.0 90 0.0 0 0.0 0 0
+8 0.0 30 0.0 0 0.0 0 0
+12 0.0 60 0.0 0 0.0 0 0
+16 0.0 9 0.0 0 0.0 0 0
 7 0.0 3 1.0 50 0.0 0 1
+12 0.0 1 1.0 35 0.0 0 1
+45 0.0 1 1.0 10 0.0 0 1
+60 0.0 2 1.0 50 0.0 0 1
+10 0.0 8 0.0 45 0.0 0 1
+9 0.0 12 0.0 11 0.0 0 1
+4 0.0 45 0.0 70 0.0 0 1
+2 0.0 20 0.0 80 0.0 0 1
+6 0.0 50 0.0 9 0.0 0 1
+10 0.0 40 0.0 3 0.0 0 1
+12 0.0 15 0.0 2 0.0 0 1
+8 0.0 1 0.0 6 0.0 0 1
+5 0.0 2 0.0 1 0.0 0 1
+15 0.0 9 0.0 5 0.0 0 1
+2 0.0 3 0.0 8 0.0 0 1
+17 0.0 1 0.0 1 0.0 0 1
+3 0.0 8 0.0 12 0.0 0 1
+9 0.0 50 0.0 60 0.0 0 1
 50 0.0 7 0.0 35 0.1 0 1
 35 0.1 50 0.0 60 0.0 0 1
 60 0.0 35 0.1 5 0.0 0 1
-90 0.0 60 0.0 3 1.0 0 1
-9 0.0 50 0.0 60 0.0 0 1
-4 0.0 45 0.0 70 0.0 0 1
 30 0.2 9 0.0 40 0.0 0 1
+90 0.0 60 0.0 3 1.0 0 1
+70 0.0 40 0.0 0 0.0 0 1
 200 0.0 0 0.0 0 0.0 0 1
 """
 
@@ -143,7 +190,7 @@ def train_tree(spark: SparkSession, labelled: str = LABELLED_BLOCKS) -> tuple:
     rows = [[float(value) for value in line.split()] for line in labelled.split("\n") if line]
     table = spark.createDataFrame(rows, [*FEATURES, "label"])
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table).coalesce(1)
-    model = DecisionTreeClassifier(maxDepth=5, seed=1).fit(assembled)
+    model = DecisionTreeClassifier(maxDepth=10, seed=1).fit(assembled)
 
     def branch(node):
         if node.numDescendants() == 0:

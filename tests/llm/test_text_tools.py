@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martwright.llm import chunked_bpe, decontamination, main_text, quoted_replies, secret_ledger, sharding
+from tests.conftest import data_root
 
 
 def test_chunks_encode_as_whole_texts():
@@ -51,6 +52,22 @@ def test_main_text_leaves_out_the_rest(spark):
     assert [r.text for r in rows] == [want, want, "", "", ""]
 
 
+def test_main_text_of_pages_without_telling_names(spark):
+    pages = spark.read.parquet(os.path.join(data_root(), "sf0.01", "pages.parquet")).select("page_id", "html")
+    plain = F.regexp_replace("html", r"<(/?)(?:article|main|nav|header|footer|aside)\b", "<$1div")
+    plain = F.regexp_replace(plain, r"\s(?:class|id|role)=(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", "")
+    marked = {row.page_id: row.text for row in main_text.extract_main_text(pages).collect()}
+    found = main_text.extract_main_text(pages.withColumn("html", plain)).collect()
+    assert not any("<article" in row.html or "class=" in row.html for row in found)
+    assert sum(row.text == marked[row.page_id] for row in found) >= 0.95 * len(found) > 0
+
+
+def test_short_last_sentence_of_an_article_stays(spark):
+    page = "<ul><li><a>Menu</a></ul><article><p>" + "many words " * 20 + "</p><p>And this is how it ended.</p></article>"
+    text = main_text.extract_main_text(spark.createDataFrame([(page,)], "html string")).first().text
+    assert text == "many words " * 20 + "And this is how it ended."
+
+
 def test_edited_benchmark_copies_are_found(spark):
     draw = random.Random(3)
     vocabulary = [f"word{k}" for k in range(3000)]
