@@ -5,7 +5,7 @@ set is stored as a path of the tree; n-grams held by exactly the same sets form
 one edge with a weight.  A set is compared with all others by walking the tree
 level by level: sets that begin alike share the overlap counted so far, and a
 subtree is left as soon as the n-grams that remain cannot reach the wanted
-similarity.
+similarity.  Sets whose own n-grams rule out every link stay out of the tree.
 """
 
 from __future__ import annotations
@@ -90,6 +90,30 @@ class PrefixTree:
         return self.members[(met >= 0) & ((100 + percent) * met >= percent * (size + self.sizes[self.members]))]
 
 
+def _linkable(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Sets that may have a link, those that share most with others first.
+
+    An n-gram that no other set holds counts against every link of its set.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    gram = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    kept = np.ones(len(sets), dtype=bool)
+    while True:
+        held = np.bincount(gram[kept[owner]], minlength=gram.max() + 1)[gram]
+        shared = np.bincount(owner, weights=held > 1, minlength=len(sets))
+        lengths = np.sort(sizes[kept])
+        # The smallest partner that is not too small for a link.
+        partner = lengths[np.searchsorted(lengths, -(-percent * sizes[kept] // 100))]
+        before = np.flatnonzero(kept)
+        kept[before] = (100 + percent) * shared[before] >= percent * (sizes[before] + partner)
+        left = np.flatnonzero(kept)
+        # What a further pass could still remove is left to the tree once few sets go.
+        if len(left) >= 0.99 * len(before) or not len(left):
+            common = np.bincount(owner, weights=held, minlength=len(sets)) / sizes
+            return left[np.argsort(-common[left], kind="stable")]
+
+
 def similar_groups(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     """For each non-empty set, a number that stands for its group.
 
@@ -98,15 +122,18 @@ def similar_groups(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     are compared with all others until each one outside the largest group has
     been: a link between two groups always has an end outside the largest.
     """
-    group = np.arange(len(sets))
-    if len(sets) == 1:
-        return group
-    tree, waiting = PrefixTree(sets), np.ones(len(sets), dtype=bool)
+    groups = np.arange(len(sets))
+    linkable = _linkable(sets, percent)
+    if len(linkable) < 2:
+        return groups
+    tree, waiting = PrefixTree([sets[k] for k in linkable]), np.ones(len(linkable), dtype=bool)
+    group = np.arange(len(linkable))
     while True:
         largest = np.bincount(group).argmax()
         outside = np.flatnonzero(waiting & (group != largest))
         if not len(outside):
-            return group
+            groups[linkable] = linkable[group]
+            return groups
         member = outside[0]
         waiting[member] = False
         met = np.unique(group[np.append(tree.similar(member, percent), member)])

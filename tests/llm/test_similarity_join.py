@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from martwright.llm import similarity_join as S
-from martwright.llm.prefix_tree import similar_groups
+from martwright.llm.prefix_tree import PrefixTree, similar_groups
 
 SCHEMA = "doc_id long, text string, id string, task string, size int"
 
@@ -76,3 +76,18 @@ def test_prefix_tree_finds_what_all_pairs_find():
                     group = [group[b] if g == group[a] else g for g in group]
         got = similar_groups([np.array(sorted(s), dtype=np.uint64) for s in sets]).tolist()
         assert [got.index(g) for g in got] == [group.index(g) for g in group]
+
+
+def test_sets_with_many_n_grams_of_their_own_are_not_compared(monkeypatch):
+    """Half of the sets are copies with 2 % changed, the others have 30 % of their own."""
+    base, compared = np.arange(200, dtype=np.uint64), []
+    sets = []
+    for k in range(200):
+        own = 4 if k % 2 else 60
+        sets.append(np.append(base[own:], np.arange(own, dtype=np.uint64) + np.uint64(1000 * (k + 1))))
+    similar = PrefixTree.similar
+    monkeypatch.setattr(PrefixTree, "similar", lambda *args: compared.append(args[1]) or similar(*args))
+    groups = similar_groups(sets)
+    assert len(set(groups[1::2])) == 1
+    assert len(set(groups[::2]) - set(groups[1::2])) == 100
+    assert len(compared) < 10
