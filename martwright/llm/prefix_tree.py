@@ -5,7 +5,8 @@ set is stored as a path of the tree; n-grams held by exactly the same sets form
 one edge with a weight.  A set is compared with all others by walking the tree
 level by level: sets that begin alike share the overlap counted so far, and a
 subtree is left as soon as the n-grams that remain cannot reach the wanted
-similarity.  Sets whose own n-grams rule out every link stay out of the tree.
+similarity.  Sets that share none of their rarest n-grams cannot be
+linked and go into different trees.
 """
 
 from __future__ import annotations
@@ -90,50 +91,62 @@ class PrefixTree:
         return self.members[(met >= 0) & ((100 + percent) * met >= percent * (size + self.sizes[self.members]))]
 
 
-def _linkable(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Sets that may have a link, those that share most with others first.
+def _classes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Members of each class of sets that may be linked, those that share most first.
 
-    An n-gram that no other set holds counts against every link of its set.
+    With n-grams in one order, rarest first, two linked sets have one in common
+    among the first of both; how many of these count follows from the sizes.
     """
     sizes = np.array([len(s) for s in sets])
+    lengths = np.sort(sizes)
+    # The smallest partner that is not too small for a link, and the overlap with it.
+    partner = lengths[np.searchsorted(lengths, -(-percent * sizes // 100))]
+    overlap = -(-percent * (sizes + partner) // (100 + percent))
     owner = np.repeat(np.arange(len(sets)), sizes)
     gram = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    kept = np.ones(len(sets), dtype=bool)
+    held = np.bincount(gram)[gram]
+    order = np.lexsort((gram, held, owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = order[(place <= (sizes - overlap)[owner]) & (held[order] > 1)]
+    owners, grams = owner[first], gram[first]
+    label = np.arange(len(sets))
     while True:
-        held = np.bincount(gram[kept[owner]], minlength=gram.max() + 1)[gram]
-        shared = np.bincount(owner, weights=held > 1, minlength=len(sets))
-        lengths = np.sort(sizes[kept])
-        # The smallest partner that is not too small for a link.
-        partner = lengths[np.searchsorted(lengths, -(-percent * sizes[kept] // 100))]
-        before = np.flatnonzero(kept)
-        kept[before] = (100 + percent) * shared[before] >= percent * (sizes[before] + partner)
-        left = np.flatnonzero(kept)
-        # What a further pass could still remove is left to the tree once few sets go.
-        if len(left) >= 0.99 * len(before) or not len(left):
-            common = np.bincount(owner, weights=held, minlength=len(sets)) / sizes
-            return left[np.argsort(-common[left], kind="stable")]
+        least = np.full(gram.max() + 1, len(sets))
+        np.minimum.at(least, grams, label[owners])
+        met = label.copy()
+        np.minimum.at(met, owners, least[grams])
+        met = met[met]
+        if (met == label).all():
+            break
+        label = met
+    common = np.bincount(owner, weights=held) / sizes
+    members = np.lexsort((-common, label))
+    return np.split(members, np.flatnonzero(np.diff(label[members])) + 1)
 
 
 def similar_groups(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     """For each non-empty set, a number that stands for its group.
 
     Two sets are linked when 100 * intersection >= ``percent`` * union; groups
-    are the sets connected by links.  Every set holds distinct values.  Sets
-    are compared with all others until each one outside the largest group has
-    been: a link between two groups always has an end outside the largest.
+    are the sets connected by links.  Every set holds distinct values.  In each
+    class sets are compared with all others until each one outside the largest
+    group has been: a link between two groups always has an end outside the largest.
     """
     groups = np.arange(len(sets))
-    linkable = _linkable(sets, percent)
-    if len(linkable) < 2:
-        return groups
-    tree, waiting = PrefixTree([sets[k] for k in linkable]), np.ones(len(linkable), dtype=bool)
-    group = np.arange(len(linkable))
+    for members in _classes(sets, percent):
+        if len(members) > 1:
+            groups[members] = members[_class_groups([sets[k] for k in members], percent)]
+    return groups
+
+
+def _class_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    tree, waiting = PrefixTree(sets), np.ones(len(sets), dtype=bool)
+    group = np.arange(len(sets))
     while True:
         largest = np.bincount(group).argmax()
         outside = np.flatnonzero(waiting & (group != largest))
         if not len(outside):
-            groups[linkable] = linkable[group]
-            return groups
+            return group
         member = outside[0]
         waiting[member] = False
         met = np.unique(group[np.append(tree.similar(member, percent), member)])

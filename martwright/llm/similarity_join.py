@@ -13,16 +13,22 @@ The join never makes the pairs of a group:
    then meet in the first 64 - 26 + 1 n-grams, so only those are used to form
    candidate classes.  Passages that many texts share come last in this order
    and join nothing by themselves.
-4. In each class the full sets are put into a prefix tree, which finds the exact
-   links (``prefix_tree``).  A class above ``TASK_SHINGLES`` is split over tasks
-   that share a few texts; what these leave apart is compared with every task.
+4. In a large table, n-grams that two unrelated texts share by chance chain many
+   small classes into one.  Each class is therefore divided again: its texts stay
+   together where the smallest of their n-grams agree under three hash functions
+   at once.  Of 39 such triples linked texts have one in common, again except
+   with a probability below 1e-12.
+5. In each class the full sets are put into a prefix tree, which finds the exact
+   links (``prefix_tree``).  A class above ``TASK_SHINGLES`` first loses the texts
+   whose own n-grams rule out every link.  It is then split over tasks that share
+   a few texts; what these leave apart is compared with every task.
 
 Nulls and texts without words have an empty set and are linked with nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +47,9 @@ SKETCH = 64
 SHARED = 26
 TASK_SHINGLES = 2_000_000
 BRIDGES = 4
+TRIPLES = 39
+# One odd factor per hash function; n-grams are well mixed already.
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 3 * TRIPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,6 +91,61 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     return components(first, "id", "gram")
 
 
+def _triples(grams: np.ndarray) -> np.ndarray:
+    """One number per triple of hash functions, made of the smallest n-gram under each."""
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
+    for k in range(0, len(grams), 4096):
+        least = np.minimum(least, np.multiply.outer(_FACTORS, grams[k : k + 4096]).min(axis=1))
+    return mix(least.reshape(TRIPLES, 3)).sum(axis=1, dtype=np.uint64)
+
+
+def _values(batches: Iterator[pd.DataFrame], values: Callable[[np.ndarray], np.ndarray]) -> Iterator[pd.DataFrame]:
+    """One row per value that ``values`` makes of a text's n-grams."""
+    for batch in batches:
+        for k in range(0, len(batch), 200):
+            part = batch[k : k + 200]
+            found = [values(shingle_set(text, WIDTH)).astype(np.int64) for text in part["text"]]
+            counts = [len(f) for f in found]
+            yield pd.DataFrame(
+                {"id": part["id"].repeat(counts), "class": part["class"].repeat(counts), "value": np.concatenate(found)}
+            )
+
+
+def _values_of(members: DataFrame, texts: DataFrame, values: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(id, class, value) of the texts of ``members``, a written table."""
+    chosen = texts.join(sized_side(members.select("id", "class"), materialize_first=True), "id")
+    return chosen.mapInPandas(lambda batches: _values(batches, values), "id long, class long, value long")
+
+
+def _divided(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """``candidates`` with smaller classes that still hold all links."""
+    triples = _values_of(candidates, texts, _triples)
+    # A triple that one text alone has joins nothing.
+    shared = triples.groupBy("class", "value").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+    shared = shared.filter("hub < last").drop("last")
+    parts = components(materialize(triples.join(shared, ["class", "value"]).select("id", "hub").distinct()), "id", "hub")
+    return candidates.drop("class").join(parts.select(F.col("node").alias("id"), F.col("component").alias("class")), "id")
+
+
+def _without_lone(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Drop texts of large classes whose own n-grams rule out every link."""
+    total = candidates.groupBy("class").agg(F.sum("size").alias("total")).filter(F.col("total") > TASK_SHINGLES)
+    large = materialize(candidates.join(total.select("class"), "class"))
+    if large.isEmpty():
+        return candidates
+    held = _values_of(large, texts, lambda grams: grams).groupBy("class", "value")
+    own = held.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).filter("n = 1")
+    own = own.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    # The smallest partner that is not too small for a link.
+    sizes = large.select("class", "size").distinct()
+    partner = sizes.join(sizes.withColumnRenamed("size", "partner"), "class").filter(
+        F.col("partner") * 100 >= F.col("size") * PERCENT
+    )
+    lone = large.join(own, "id").join(partner.groupBy("class", "size").agg(F.min("partner").alias("partner")), ["class", "size"])
+    lone = lone.filter((F.col("size") - F.col("own")) * (100 + PERCENT) < (F.col("size") + F.col("partner")) * PERCENT)
+    return materialize(candidates.join(lone.select("id"), "id", "left_anti"))
+
+
 def _grouped(tasks: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, link): texts of a task with equal ``link`` are connected by links inside the task."""
 
@@ -151,7 +215,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     distinct = sketches.join(one.select(F.col("first").alias("id")), "id", "left_semi")
     classes = _candidates(distinct)
     candidates = classes.join(same, classes["node"] == same["id"]).select("id", "size", F.col("component").alias("class"))
-    groups = _links(candidates, texts)
+    candidates = materialize(_divided(materialize(candidates), texts))
+    groups = _links(_without_lone(candidates, texts), texts)
     return same.join(groups, same["first"] == groups["node"], "left").select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),

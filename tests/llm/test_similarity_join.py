@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm import similarity_join as S
 from martwright.llm.prefix_tree import PrefixTree, similar_groups
@@ -91,3 +92,18 @@ def test_sets_with_many_n_grams_of_their_own_are_not_compared(monkeypatch):
     assert len(set(groups[1::2])) == 1
     assert len(set(groups[::2]) - set(groups[1::2])) == 100
     assert len(compared) < 10
+
+
+def test_families_chained_by_chance_n_grams_are_separate_classes(spark):
+    """Families of made-up near copies; one passage ties each to the next."""
+    draw, texts = random.Random(3), {}
+    passages = [" ".join(f"p{k}x{n}" for n in range(12)) for k in range(13)]
+    for family in range(12):
+        words = [f"f{family}x{n}" for n in range(300)]
+        for member in range(4):
+            words[draw.randrange(300)] = f"e{family}x{member}"
+            texts[10 * family + member] = " ".join([passages[family], *words, passages[family + 1]])
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    chained = docs.select("id", F.lit(300).cast("long").alias("size"), F.lit(0).cast("long").alias("class"))
+    found = {r["id"]: r["class"] for r in S._divided(chained, docs).collect()}
+    assert found == {key: key // 10 * 10 for key in texts}
