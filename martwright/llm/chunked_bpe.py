@@ -2,8 +2,9 @@
 
 Texts are cut at blanks chosen by a rolling hash of the bytes before them, so
 equal passages give equal chunks of about sixteen words wherever they stand.  A
-worker process encodes each distinct chunk once and keeps its ids for later
-documents and tasks; a new chunk is put together from its words in the same way.
+task encodes each distinct chunk once and keeps its ids for later documents; a
+new chunk is put together from its words in the same way.  All of it goes when
+the task ends, as Spark keeps the worker process for stages that need the memory.
 A join between two chunks or words is right when encoding across it gives the ids
 of both sides; this is tried once for each pair of bytes around a join, and what
 lies on both sides of a join that fails is encoded as one.
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 from itertools import islice, pairwise
 
 import numpy as np
@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from martwright.runtime import returning_memory
+
 #: One blank in so many ends a chunk.
 WORDS_PER_CHUNK = 16
-#: Chunks and words that a worker process keeps, about 200 bytes each; beyond it the older half goes.
+#: Chunks and words that a task keeps, about 200 bytes each; beyond it the older half goes.
 KEPT_CHUNKS, KEPT_WORDS = 100_000, 400_000
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x0A]] = True
@@ -111,10 +113,13 @@ class ChunkEncoder:
         return " ".join(map(self.texts.__getitem__, numbers))
 
 
-@cache
-def encoder(path: str) -> ChunkEncoder:
-    """The encoder of this worker process for a tokenizer file."""
-    return ChunkEncoder(path)
+def _encoded(batches: Iterator[pd.Series], path: str, decode: bool) -> Iterator[pd.DataFrame]:
+    own = ChunkEncoder(path)
+    for texts in batches:
+        found = pd.DataFrame({"ids": own.encode(texts.tolist())})
+        if decode:
+            found["decoded"] = [own.decode(ids) for ids in found["ids"]]
+        yield found
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decode: bool = True) -> DataFrame:
@@ -127,12 +132,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decod
 
     @F.pandas_udf(kind)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = encoder(tokenizer_path)
-        for texts in batches:
-            found = pd.DataFrame({"ids": own.encode(texts.tolist())})
-            if decode:
-                found["decoded"] = [own.decode(ids) for ids in found["ids"]]
-            yield found
+        return returning_memory(_encoded(batches, tokenizer_path, decode))
 
     columns = ["ids", "decoded"] if decode else ["ids"]
     kept = [c for c in docs.columns if c.lower() not in columns]

@@ -39,7 +39,7 @@ from martwright.llm.prefix_tree import similar_groups
 from martwright.llm.shingles import mix, shingle_set
 from martwright.operators.components import components
 from martwright.operators.joins import sized_side
-from martwright.runtime import materialize, materialize_measured
+from martwright.runtime import materialize, materialize_measured, returning_memory
 
 WIDTH = 5
 PERCENT = 80
@@ -114,7 +114,9 @@ def _values(batches: Iterator[pd.DataFrame], values: Callable[[np.ndarray], np.n
 def _values_of(members: DataFrame, texts: DataFrame, values: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """(id, class, value) of the texts of ``members``, a written table."""
     chosen = texts.join(sized_side(members.select("id", "class"), materialize_first=True), "id")
-    return chosen.mapInPandas(lambda batches: _values(batches, values), "id long, class long, value long")
+    return chosen.mapInPandas(
+        lambda batches: returning_memory(_values(batches, values)), "id long, class long, value long"
+    )
 
 
 def _divided(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -208,7 +210,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = materialize(
-        texts.mapInPandas(_sketches, "id long, size long, sum long, mixed long, grams array<long>")
+        texts.mapInPandas(
+            lambda batches: returning_memory(_sketches(batches)),
+            "id long, size long, sum long, mixed long, grams array<long>",
+        )
     )
     one = sketches.filter("size > 0").groupBy("size", "sum", "mixed").agg(F.min("id").alias("first"))
     same = sketches.join(one, ["size", "sum", "mixed"], "left").select("id", "size", F.coalesce("first", "id").alias("first"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
 import time
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,6 +37,20 @@ def test_encoding_keeps_rows_and_columns(spark):
     assert chunked_bpe.encode_texts(docs.limit(0), path).collect() == []
 
 
+def test_no_encoder_outlives_its_task(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(0, 80, 1, 8).select("id", F.concat(F.lit("word "), "id").alias("text"))
+    assert len(chunked_bpe.encode_texts(docs, path).collect()) == 80
+
+    def held(batches):
+        for _ in batches:
+            yield pd.DataFrame({"n": [sum(type(o).__name__ == "ChunkEncoder" for o in gc.get_objects())]})
+
+    # Spark runs these tasks in the worker processes that have just encoded.
+    found = spark.range(0, 80, 1, 8).mapInPandas(held, "n long").collect()
+    assert len(found) == 8 and not any(row.n for row in found)
+
+
 def test_main_text_leaves_out_the_rest(spark):
     # Pages made up for the test.
     story = "<h1>A &amp; B</h1><p>First <b>bold</b>\n text.<p>Second<br>line, " + "and more words " * 12 + "</p>"
