staging_exact_duplicates: drop rows that occur once before the wide shuffle

Symptom: staging_exact_duplicates shuffled 398 MB for a staging table of 73 MB.
Evidence: grouping by 50 columns sent 519513 of 520000 rows through the shuffle in full width, though only 7747 distinct rows are repeated.
Fix: rows are first counted by a 64-bit hash, and only rows with a repeated hash are grouped by all columns. The repeated hashes are broadcast up to spark.martwright.broadcastMaxRows; if there are more, all rows are grouped as before.
Effect: at 1 GB of input CPU 479 -> 344 s, shuffle 3.82 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.44 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 554 -> 50 MB; at 6 GB of input CPU 1536 -> 1095 s, shuffle 23.50 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 8.89 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 839 -> 268 MB; with hot keys, at 1 GB of input CPU 449 -> 314 s, shuffle 3.83 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.44 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 554 -> 50 MB.

@@ -180,7 +180,18 @@ def staging_null_profile(staging: DataFrame) -> DataFrame:
 
 
 def staging_exact_duplicates(staging: DataFrame) -> DataFrame:
-    """Distinct staging rows that occur two or more times, with their copy count."""
+    """Distinct staging rows that occur two or more times, with their copy count.
+
+    Copies have equal hashes, so rows whose hash occurs once are dropped before the
+    50 columns are shuffled; rows that only share a hash are told apart by the grouping.
+    The repeated hashes are broadcast within ``spark.martwright.broadcastMaxRows``.
+    If there are more, all rows are grouped.
+    """
+    row_hash = F.xxhash64(*STAGING_NAMES)
+    hashes = staging.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("rows"))
+    repeated, count = materialize_counted(hashes.filter(F.col("rows") >= 2).select("row_hash"))
+    if count <= broadcast_max_rows(staging.sparkSession):
+        staging = staging.join(F.broadcast(repeated), row_hash == F.col("row_hash"), "left_semi")
     return (
         staging.groupBy(*STAGING_NAMES)
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -58,3 +58,10 @@ def test_pet_sales_result_does_not_rescan_staging(spark, sf001):
     lines = _plan(queries.pet_type_category_sales(spark, sf001))
     scanned = {c for line in lines for m in re.findall(r"FileScan parquet \[([^\]]*)\]", line) for c in re.findall(r"(\w+)#", m)}
     assert scanned and not scanned & {"customer_pet_type", "sale_quantity", "sale_total_price"}
+
+
+def test_exact_duplicates_shuffle_only_rows_with_a_repeated_hash(spark, sf001):
+    """Rows that occur once are dropped before the shuffle of all columns."""
+    lines = _plan(queries.staging_exact_duplicates(spark, sf001))
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line)
+    assert any("LeftSemi" in line for line in lines[shuffle:])

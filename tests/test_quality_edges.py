@@ -101,3 +101,18 @@ def test_relation_check_sample_when_few_rows_resolve(spark):
             spark.conf.unset("spark.martwright.broadcastMaxRows")
         assert sorted(r.id for r in rows) == expected
         assert {(r.first_name, r.name, r.store_name, r.date) for r in rows} == {("Ann", "bowl", "Paws", dt.date(2021, 1, 2))}
+
+
+def test_exact_duplicates_edges(spark):
+    """Empty rows, NULLs in different columns and near copies; the same within and beyond the broadcast bound."""
+    rows = [{}] * 2 + [{"customer_first_name": "Ann"}] * 3 + [{"customer_last_name": "Ann"}]
+    rows += [{"id": 1, "store_name": "A"}, {"id": 1, "store_name": "A "}, {"id": 1, "store_name": "a"}]
+    expected = {(None, None, 2), (None, "Ann", 3)}
+    for bound in ("100", "1"):
+        spark.conf.set("spark.martwright.broadcastMaxRows", bound)
+        try:
+            got = Q.staging_exact_duplicates(staging_rows(spark, rows)).collect()
+        finally:
+            spark.conf.unset("spark.martwright.broadcastMaxRows")
+        assert len(got) == 2 and {(r.id, r.customer_first_name, r.copies) for r in got} == expected
+    assert Q.staging_exact_duplicates(staging_rows(spark, [])).count() == 0
