dim_customer_history: shuffle customer states once instead of twice

Symptom: dim_customer_history shuffled 60 MB for a staging table of 73 MB.
Evidence: the sales were shuffled by customer and day (37 MB) to get one state per day, and then almost all of them again by customer (23 MB) to follow the states through time.
Fix: days are grouped as sessions, which Spark combines within each task and then shuffles by customer alone, so the windows need no shuffle of their own. Customers with more sales than an average partition are first reduced to one row a day, so none of them overloads a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 264 -> 291 s, shuffle 0.67 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 592 -> 635 s, shuffle 4.36 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.68 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 268 MB; with hot keys, at 1 GB of input CPU 245 -> 236 s, shuffle 0.67 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_sale_date
 from martwright.operators.joins import sized_side
+from martwright.runtime import materialize, shuffle_partitions
 from martwright.schemas import CUSTOMER_MAP
 from martwright.sources.tables import TableStore
 
 ATTRIBUTES = [out for out, _ in CUSTOMER_MAP[1:]]
 
 
+def _by_day(day: str) -> Column:
+    """``day`` as the last grouping key of rows that a window then follows through time; rows without a day drop out.
+
+    A session of one hour from midnight holds the rows of one day.  Spark combines sessions
+    within each task before it shuffles them, and shuffles them by the other keys alone, so
+    a window partitioned by those keys needs no second shuffle.
+    """
+    return F.session_window(F.col(day).cast("timestamp_ntz"), "1 hour")
+
+
+def _combine_frequent(sales: DataFrame, by: str, **combined: Column) -> DataFrame:
+    """``sales`` with those of frequent customers combined to one row per customer and ``by``.
+
+    Frequent is who has more sales than an average shuffle partition holds, so there are
+    fewer such customers than partitions.  Afterwards all rows of a customer can meet in
+    one task, however large a share of the sales a single customer has.
+    """
+    customer = F.col("customer_id")
+    share = sales.count() / shuffle_partitions(sales.sparkSession)
+    frequent = [row.customer_id for row in sales.groupBy(customer).count().filter(F.col("count") > share).collect()]
+    if not frequent:
+        return sales
+    ids = [value for value in frequent if value is not None]
+    is_frequent = F.when(customer.isNull(), F.lit(None in frequent)).otherwise(customer.isin(ids))
+    per_day = sales.filter(is_frequent).groupBy(customer, by).agg(*[column.alias(name) for name, column in combined.items()])
+    return sales.filter(~is_frequent).unionByName(materialize(per_day))
+
+
 def customer_history(staging: DataFrame) -> DataFrame:
     """One row per version of a customer: its attributes and the days from and to which they held.
 
@@ -23,16 +52,18 @@ def customer_history(staging: DataFrame) -> DataFrame:
     """
     state = F.struct(*[F.col(source).alias(out) for out, source in CUSTOMER_MAP[1:]])
     sales = staging.select(F.col("sale_customer_id").alias("customer_id"), parse_sale_date("sale_date").alias("day"), state.alias("state"))
-    days = sales.dropna(subset=["customer_id", "day"]).groupBy("customer_id", "day").agg(F.min("state").alias("state"))
-    by_day = Window.partitionBy("customer_id").orderBy("day")
+    sales = _combine_frequent(sales, "day", state=F.min("state")).dropna(subset=["customer_id"])
+    days = sales.groupBy("customer_id", _by_day("day").alias("sale_day")).agg(F.min("state").alias("state"))
+    by_day = Window.partitionBy("customer_id").orderBy("sale_day")
+    day = F.col("sale_day.start").cast("date")
     changed = ~F.col("state").eqNullSafe(F.col("before"))
     versions = days.withColumn("before", F.lag("state").over(by_day)).filter(changed)
     return versions.select(
         "customer_id",
         F.row_number().over(by_day).alias("version"),
         *[F.col("state")[name].alias(name) for name in ATTRIBUTES],
-        F.col("day").alias("valid_from"),
-        F.date_sub(F.lead("day").over(by_day), 1).alias("valid_to"),
+        day.alias("valid_from"),
+        F.date_sub(F.lead(day).over(by_day), 1).alias("valid_to"),
     )
 
 
