revenue_by_country_at_sale: look for very large customers without shuffling all of them

Symptom: revenue_by_country_at_sale shuffled 78 MB for 81 MB of input, most of it to build the customer history; with the history shuffled once it was still 51 MB.
Evidence: to find customers too large for one task, the history counted the sales of every customer, which shuffled a row per customer and task and took 39.1 instead of 32.0 CPU seconds on 2.6 million rows.
Fix: Spark's approx_top_k finds these customers with a sketch of fixed size in the same pass that counts the sales. Its estimates decide only how sales are combined, not the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 334 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 847 -> 865 s, shuffle 5.44 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.72 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 310 -> 329 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.29 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -27,13 +27,15 @@ def _by_day(day: str) -> Column:
 def _combine_frequent(sales: DataFrame, by: str, **combined: Column) -> DataFrame:
     """``sales`` with those of frequent customers combined to one row per customer and ``by``.
 
-    Frequent is who has more sales than an average shuffle partition holds, so there are
-    fewer such customers than partitions.  Afterwards all rows of a customer can meet in
-    one task, however large a share of the sales a single customer has.
+    Frequent is who has more sales than an average shuffle partition holds.  Afterwards all
+    rows of a customer can meet in one task, however large a share of the sales a single
+    customer has.  A sketch of fixed size finds these customers; its estimates decide only
+    how sales are combined, not the result.
     """
     customer = F.col("customer_id")
-    share = sales.count() / shuffle_partitions(sales.sparkSession)
-    frequent = [row.customer_id for row in sales.groupBy(customer).count().filter(F.col("count") > share).collect()]
+    seen = sales.agg(F.count(F.lit(1)).alias("sales"), F.expr("approx_top_k(customer_id, 1000)").alias("top")).first()
+    share = seen["sales"] / shuffle_partitions(sales.sparkSession)
+    frequent = [entry["item"] for entry in seen["top"] if entry["count"] > share]
     if not frequent:
         return sales
     ids = [value for value in frequent if value is not None]

@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 
 from martwright import queries
-from martwright.plans.customer_history import customer_history
-from tests.builders import staging_rows
+from martwright.plans.customer_history import customer_history, revenue_by_country_at_sale
+from tests.builders import fact, money, staging_rows
 from tests.test_plans import _plan
 
 
@@ -48,3 +48,16 @@ def test_history_shuffles_the_sales_once(spark, sf001):
     shuffles = [i for i, line in enumerate(lines) if "Exchange" in line]
     assert len(shuffles) == 1 and "hashpartitioning(customer_id" in lines[shuffles[0]]
     assert "partial_min" in lines[shuffles[0] + 1]
+
+
+def test_country_at_sale_edges(spark, partitions):
+    rows = [_sale(1, "1/2/2022", "A"), _sale(1, "1/5/2022", None), _sale(2, "1/2/2022", "A"), _sale(2, "1/2/2022", "A")]
+    dates = spark.createDataFrame([(i, dt.date(2022, 1, i)) for i in range(1, 8)], "id int, date date")
+    sales = [
+        {"customer_id": 1, "date_id": 1, "total_price": 1},  # before the first version
+        {"customer_id": 1, "date_id": 4, "total_price": 2}, {"customer_id": 1, "date_id": 5, "total_price": None},
+        {"customer_id": 2, "date_id": 7, "total_price": 8}, {"customer_id": 2, "date_id": 7, "total_price": 8},
+        {"customer_id": 2, "date_id": None, "total_price": 16}, {"customer_id": None, "date_id": 5, "total_price": 32},
+    ]
+    got = revenue_by_country_at_sale(fact(spark, sales), dates, customer_history(staging_rows(spark, rows))).collect()
+    assert {tuple(r) for r in got} == {(False, None, 3, 2, money(49)), (True, "A", 3, 2, money(18)), (True, None, 1, 1, None)}
